@@ -1,6 +1,6 @@
 SELECT
     source_file, line_no, received_at, remarks,
-    raw_order_id, raw_customer_id, raw_country, raw_order_date, raw_amount, raw_status,
+    raw_order_id, raw_customer_id, raw_country, raw_order_date, raw_amount, raw_status, t_amount,
     t_order_id AS order_id,
     t_customer_id AS customer_id,
     CASE
