@@ -9,6 +9,8 @@ they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from ordersmith.functions import (
     round_money,
     strip_text,
 )
-from ordersmith.operators import audit
+from ordersmith.operators import audit, legacy
 from ordersmith.operators.aggregate import daily_revenue as revenue_per_day
 from ordersmith.operators.aggregate import revenue_by, run_counts as count_run, value_counts
 from ordersmith.operators.dedupe import dedupe_any, dedupe_first
@@ -34,9 +36,13 @@ from ordersmith.operators.normalize import select_order_columns as select_six
 from ordersmith.operators.normalize import trim_identifiers as trim_ids
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans import clean as plans
+from ordersmith.plans import etl, incremental
 from ordersmith.functions.text import map_aliases
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS
-from ordersmith.sources.tables import read_country_aliases, read_raw_orders
+from ordersmith.session import scratch_path
+from ordersmith.sources import landed_csv, sinks
+from ordersmith.sources.tables import read_country_aliases, read_order_files, read_raw_orders, table_path
+from ordersmith.streaming import clean_stream
 
 R = DEFAULT_RULES
 RAW_COLUMNS = ("source_file", "line_no", "received_at", *ORDER_COLUMNS, "remarks")
@@ -257,3 +263,144 @@ def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files whose records were loaded more than once."""
     return audit.redelivered_files(_raw(spark, tables_dir))
+
+
+# --- landed CSV files ----------------------------------------------------------
+
+def read_order_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of landed CSV files bound by their own headers, every column as text."""
+    return landed_csv.landed_records(read_order_files(spark, tables_dir)).select(
+        "file_name", "record_no", *ORDER_COLUMNS)
+
+
+def csv_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: data records, missing required columns, acceptance and BOM."""
+    return landed_csv.file_report(read_order_files(spark, tables_dir))
+
+
+def _landed_as_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_csv.as_raw_orders(landed_csv.landed_records(read_order_files(spark, tables_dir)))
+
+
+def clean_orders_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders from landed CSV files, first valid record per id in landing order."""
+    return plans.clean_orders(_landed_as_raw(spark, tables_dir), R)
+
+
+# --- written outputs -------------------------------------------------------------
+
+def write_clean_orders_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders written as CSV with a header, then read back as text."""
+    path = scratch_path(spark, "clean_orders_csv")
+    sinks.write_clean_orders(plans.clean_orders(_raw(spark, tables_dir), R), path)
+    return sinks.read_csv_text(spark, path).select(*ORDER_COLUMNS)
+
+
+def write_daily_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary written as CSV in date order, read back with each row's
+    position in file-name and line order."""
+    path = scratch_path(spark, "daily_summary_csv")
+    sinks.write_daily_summary(plans.clean_daily_revenue(_raw(spark, tables_dir), R), path)
+    read = sinks.read_in_file_order(spark, path)
+    return with_position(read, ["_file", "_row"]).select("order_date", "total_revenue", "position")
+
+
+def orders_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job: clean all raw orders, write clean orders and the summary, report counts."""
+    out = scratch_path(spark, "orders_etl")
+    return etl.run_orders_etl(_raw(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
+
+
+def orders_etl_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job fed from landed CSV files, with a report of rejected files."""
+    out = scratch_path(spark, "orders_etl_csv")
+    files = read_order_files(spark, tables_dir)
+    report = landed_csv.file_report(files)
+    report.write.mode("overwrite").parquet(f"{out}/file_report")
+    raw = landed_csv.as_raw_orders(landed_csv.landed_records(files))
+    return etl.run_orders_etl(raw, f"{out}/clean_orders", f"{out}/daily_summary", R)
+
+
+def scheduled_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled run of the daily job: up to two retries five minutes apart,
+    one alert after the last failed attempt."""
+    out = scratch_path(spark, "scheduled_refresh")
+
+    def attempt() -> DataFrame:
+        return etl.run_orders_etl(_raw(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
+
+    return etl.with_retries(attempt, retries=2, delay_seconds=300, alert=_log_alert)
+
+
+def _log_alert(exc: BaseException) -> None:
+    logging.getLogger("ordersmith.alerts").error("daily order refresh failed: %s", exc)
+
+
+# --- earlier versions of the job -------------------------------------------------
+
+def legacy_orders_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows under the original row-at-a-time rules (float amounts)."""
+    return legacy.legacy_clean_orders(_raw(spark, tables_dir), R)
+
+
+def legacy_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals under the original rules: unrounded floats summed, then rounded."""
+    return legacy.legacy_daily_summary(_raw(spark, tables_dir), R)
+
+
+def legacy_parity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-by-day comparison of the original totals with the current totals."""
+    raw = _raw(spark, tables_dir)
+    return legacy.legacy_parity(legacy.legacy_daily_summary(raw, R), plans.clean_daily_revenue(raw, R))
+
+
+def modern_orders_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows under the first Spark rewrite's rules, exactly as it behaves."""
+    return legacy.modern_clean_orders(_raw(spark, tables_dir), R)
+
+
+# --- quarantine, incremental and streaming loads -----------------------------------
+
+def rejected_orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dropped raw record with its reason, written to a quarantine table."""
+    path = scratch_path(spark, "quarantine")
+    held = audit.quarantine(audit.label_records(_raw(spark, tables_dir), R))
+    held.select("source_file", "line_no", "received_at", "reason", *ORDER_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean table after merging every landing day in day order: the first
+    half of the landing days in one run, the rest in a second run, then a
+    rerun of the last day, which changes nothing."""
+    out = scratch_path(spark, "incremental")
+    raw = _raw(spark, tables_dir)
+    days = incremental.landing_days(raw)
+    half = len(days) // 2
+    for run in (days[:half], days[half:], days[-1:]):
+        if run:
+            incremental.load_landing_days(raw, f"{out}/clean", f"{out}/summary", run, R)
+    return incremental.read_clean_table(spark, f"{out}/clean")
+
+
+def _run_stream(spark: SparkSession, tables_dir: str) -> str:
+    out = scratch_path(spark, "stream")
+    raw_path = table_path(tables_dir, "raw_orders")
+    schema = spark.read.parquet(raw_path).schema
+    stream = clean_stream.read_raw_stream(spark, tables_dir, schema, file_glob="raw_orders.parquet",
+                                          max_files_per_trigger=1)
+    query = clean_stream.start_clean_stream(stream, f"{out}/clean", f"{out}/revenue", f"{out}/progress", R)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return out
+
+
+def streaming_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders maintained by the streaming job after it consumed raw_orders."""
+    return clean_stream.current_clean_orders(spark, f"{_run_stream(spark, tables_dir)}/clean", R)
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue maintained by the streaming job after it consumed raw_orders."""
+    return clean_stream.current_daily_revenue(spark, f"{_run_stream(spark, tables_dir)}/revenue", R)
