@@ -14,16 +14,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith import functions as fn
 from ordersmith.functions import (
     exceeds,
     has_text,
     iso_date,
     is_allowed,
     normalize_code,
-    parse_amount,
     parse_first_date,
     parsed_shape,
-    round_money,
     strip_text,
 )
 from ordersmith.operators import audit, legacy
@@ -109,21 +108,21 @@ def format_iso_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def parse_amount_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw amount text with its exact money value, or null."""
     texts = value_counts(_raw(spark, tables_dir), "amount", "raw_amount")
-    return texts.select("raw_amount", parse_amount("raw_amount", R.money_type, R.whitespace).alias("amount"), "rows")
+    return texts.select("raw_amount", fn.parse_amount("raw_amount", R.money_type, R.whitespace).alias("amount"), "rows")
 
 
-def round_money_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def round_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct accepted raw amount: exact value, value in cents, and whether rounding changed it."""
     texts = _raw(spark, tables_dir).select(F.col("amount").alias("raw_amount")).distinct()
-    cents = parse_amount("raw_amount", R.money_type, R.whitespace)
-    exact = parse_amount("raw_amount", R.exact_type, R.whitespace)
+    cents = fn.parse_amount("raw_amount", R.money_type, R.whitespace)
+    exact = fn.parse_amount("raw_amount", R.exact_type, R.whitespace)
     return (
         texts.select("raw_amount", exact.alias("amount_exact"), cents.alias("amount"))
         .filter(F.col("amount").isNotNull())
-        .withColumn("amount", round_money("amount", R.scale, R.money_type))
+        .withColumn("amount", fn.round_money("amount", R.scale, R.money_type))
         .withColumn("changed", F.col("amount") != F.col("amount_exact"))
     )
 
@@ -144,14 +143,14 @@ def check_parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose order date and amount both parse."""
     raw = _raw(spark, tables_dir)
     ok = (parse_first_date("order_date", chars=R.whitespace).isNotNull()
-          & parse_amount("amount", R.money_type, R.whitespace).isNotNull())
+          & fn.parse_amount("amount", R.money_type, R.whitespace).isNotNull())
     return _raw_rows(raw.filter(ok))
 
 
 def positive_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose amount, rounded to cents, is above zero."""
     raw = _raw(spark, tables_dir)
-    return _raw_rows(raw.filter(exceeds(parse_amount("amount", R.money_type, R.whitespace), R.min_amount)))
+    return _raw_rows(raw.filter(exceeds(fn.parse_amount("amount", R.money_type, R.whitespace), R.min_amount)))
 
 
 def allowed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
