@@ -115,7 +115,7 @@ def test_space_only_trimming_keeps_tabs(spark):
 
 
 def test_country_rules(spark):
-    values = [None, "", "   ", "　", " US ", "united states", "united  states", "U.S.", "U.K.", "ＵＳＡ",
+    values = [None, "", "   ", "\u3000", " US ", "united states", "united  states", "U.S.", "U.K.", "ＵＳＡ",
               "côte d'ivoire", "straße", "Ghana"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.c for r in df.select(fn.map_aliases("v").alias("c")).collect()]
