@@ -1,10 +1,12 @@
 """Order-date parsing and formatting.
 
-Dates arrive as text in one of four shapes.  The shape is recognised with an
-anchored pattern, the three numbers are read as integers, and the day is built
-with ``make_date`` only after checking that it exists on the calendar.  This
-keeps parsing independent of the session's datetime parser policy and never
-raises under ANSI mode.
+Dates arrive as text in one of four shapes.  One anchored pattern accepts
+exactly the texts that have one of the shapes' layouts; the layouts differ
+in separator and in where the four-digit year stands, so those two facts
+name the shape.  The three numbers come from a single ``split``, and the day
+is built with ``make_date`` only after checking that it exists on the
+calendar.  Parsing is thus independent of the session's datetime parser
+policy and never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -15,19 +17,35 @@ from pyspark.sql import functions as F
 from ordersmith.functions.text import strip_text
 from ordersmith.rules import DATE_SHAPES, UNICODE_WHITESPACE
 
+_WIDTH = {"Y": "[0-9]{4}", "M": "[0-9]{1,2}", "D": "[0-9]{1,2}"}
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def date_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
-    """Name of the shape the trimmed text has, or null."""
-    text = strip_text(c, chars)
-    expr = None
-    for name, pattern, _ in shapes:
-        expr = (F.when(text.rlike(pattern), F.lit(name)) if expr is None
-                else expr.when(text.rlike(pattern), F.lit(name)))
-    return expr
+def shape_pattern(shapes=DATE_SHAPES) -> str:
+    """One anchored pattern matching the layout of any of ``shapes``."""
+    alts = [sep.join(_WIDTH[p] for p in order) for _, sep, order in shapes]
+    return "^(?:" + "|".join(alts) + ")$"
+
+
+def _parts(text: Column, shapes):
+    seps = "".join(sorted({sep for _, sep, _ in shapes}))
+    parts = F.split(text, "[" + seps.replace("-", "\\-") + "]")
+    return [parts.getItem(i) for i in range(3)]
+
+
+def _shape_cases(text: Column, shapes):
+    """(name, order, condition) per shape; conditions assume the layout matched."""
+    p = _parts(text, shapes)
+    out = []
+    for name, sep, order in shapes:
+        year_at = order.index("Y")
+        sep_at = F.length(p[0]) + 1
+        cond = (F.length(p[year_at]) == 4) & (F.substring(text, sep_at, F.lit(1)) == F.lit(sep))
+        out.append((name, order, cond))
+    return p, out
 
 
 def calendar_day(year: Column, month: Column, day: Column) -> Column:
@@ -37,22 +55,31 @@ def calendar_day(year: Column, month: Column, day: Column) -> Column:
     return F.when(in_range, F.when(day <= F.dayofmonth(F.last_day(first)), F.make_date(year, month, day)))
 
 
+def date_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
+    """Name of the shape whose layout the trimmed text has, or null."""
+    text = strip_text(c, chars)
+    _, cases = _shape_cases(text, shapes)
+    expr = None
+    for name, _, cond in cases:
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return F.when(text.rlike(shape_pattern(shapes)), expr)
+
+
 def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
     """Parse trimmed text by the first shape it fits; null when none fits.
 
     A shape fits when the text has its layout (four-digit year, one- or
-    two-digit month and day) and the numbers form a real day with year >= 1.
+    two-digit month and day, nothing else) and the numbers form a real day
+    with year >= 1.
     """
     text = strip_text(c, chars)
-    parsed = None
-    for _, pattern, (yi, mi, di) in shapes:
-        day = calendar_day(
-            F.regexp_extract(text, pattern, yi).cast("int"),
-            F.regexp_extract(text, pattern, mi).cast("int"),
-            F.regexp_extract(text, pattern, di).cast("int"),
-        )
-        parsed = F.when(text.rlike(pattern), day) if parsed is None else parsed.when(text.rlike(pattern), day)
-    return parsed
+    p, cases = _shape_cases(text, shapes)
+    nums = [x.cast("int") for x in p]
+    expr = None
+    for _, order, cond in cases:
+        day = calendar_day(nums[order.index("Y")], nums[order.index("M")], nums[order.index("D")])
+        expr = F.when(cond, day) if expr is None else expr.when(cond, day)
+    return F.when(text.rlike(shape_pattern(shapes)), expr)
 
 
 def parsed_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:

@@ -27,10 +27,11 @@ def is_valid(rules: OrderRules = DEFAULT_RULES, prefix: str = "") -> Column:
     """True when a normalised row passes every rule; depends on the row alone.
 
     ``prefix`` names the normalised columns when they sit beside the raw ones.
+    A null amount fails ``exceeds``, so it is not tested separately.
     """
     return (
         has_text(prefix + "order_id", prefix + "customer_id")
-        & has_value(prefix + "order_date", prefix + "amount")
+        & has_value(prefix + "order_date")
         & exceeds(prefix + "amount", rules.min_amount)
         & is_allowed(prefix + "status", rules.statuses)
     )

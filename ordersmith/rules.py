@@ -34,13 +34,13 @@ DEFAULT_COUNTRY_ALIASES = {
 # Accepted order statuses after trimming and upper-casing.
 DEFAULT_STATUSES = ("PAID", "SHIPPED")
 
-# Accepted order-date shapes in priority order: name, shape pattern, and the
-# position of year, month and day among the three numbers.
+# Accepted order-date shapes in priority order: name, separator, and the order
+# of the three numbers.  Y is four digits, M and D one or two.
 DATE_SHAPES = (
-    ("Y-M-D", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", (1, 2, 3)),
-    ("M/D/Y", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 1, 2)),
-    ("Y/M/D", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", (1, 2, 3)),
-    ("D-M-Y", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 2, 1)),
+    ("Y-M-D", "-", "YMD"),
+    ("M/D/Y", "/", "MDY"),
+    ("Y/M/D", "/", "YMD"),
+    ("D-M-Y", "-", "DMY"),
 )
 
 # A plain decimal literal: optional sign, digits with an optional point, or a
