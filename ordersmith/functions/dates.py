@@ -1,12 +1,12 @@
 """Order-date parsing and formatting.
 
-Dates arrive as text in one of four shapes.  One anchored pattern accepts
-exactly the texts that have one of the shapes' layouts; the layouts differ
-in separator and in where the four-digit year stands, so those two facts
-name the shape.  The three numbers come from a single ``split``, and the day
-is built with ``make_date`` only after checking that it exists on the
-calendar.  Parsing is thus independent of the session's datetime parser
-policy and never raises under ANSI mode.
+Dates arrive as text in one of four shapes.  Each shape has an anchored
+pattern with one group per number; a text matching a shape's pattern is
+rewritten to ``Y-M-D`` with ``regexp_replace`` and cast to a date, which
+yields null for days that do not exist.  The shapes' layouts are mutually
+exclusive, so at most one rewrite applies.  Parsing is independent of the
+session's datetime parser policy, never raises under ANSI mode, and keeps
+the generated code small: every sub-expression appears once.
 """
 
 from __future__ import annotations
@@ -17,52 +17,42 @@ from pyspark.sql import functions as F
 from ordersmith.functions.text import strip_text
 from ordersmith.rules import DATE_SHAPES, UNICODE_WHITESPACE
 
-_WIDTH = {"Y": "[0-9]{4}", "M": "[0-9]{1,2}", "D": "[0-9]{1,2}"}
+_WIDTH = {"Y": "([0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def shape_pattern(shapes=DATE_SHAPES) -> str:
-    """One anchored pattern matching the layout of any of ``shapes``."""
-    alts = [sep.join(_WIDTH[p] for p in order) for _, sep, order in shapes]
-    return "^(?:" + "|".join(alts) + ")$"
+def shape_pattern(sep: str, order: str) -> str:
+    """Anchored pattern of one layout, one group per number in ``order``."""
+    return "^" + sep.join(_WIDTH[p] for p in order) + "$"
 
 
-def _parts(text: Column, shapes):
-    seps = "".join(sorted({sep for _, sep, _ in shapes}))
-    parts = F.split(text, "[" + seps.replace("-", "\\-") + "]")
-    return [parts.getItem(i) for i in range(3)]
-
-
-def _shape_cases(text: Column, shapes):
-    """(name, order, condition) per shape; conditions assume the layout matched."""
-    p = _parts(text, shapes)
-    out = []
-    for name, sep, order in shapes:
-        year_at = order.index("Y")
-        sep_at = F.length(p[0]) + 1
-        cond = (F.length(p[year_at]) == 4) & (F.substring(text, sep_at, F.lit(1)) == F.lit(sep))
-        out.append((name, order, cond))
-    return p, out
-
-
-def calendar_day(year: Column, month: Column, day: Column) -> Column:
-    """``make_date`` guarded so that impossible days give null instead of an error."""
-    in_range = (year >= 1) & (year <= 9999) & month.between(1, 12) & day.between(1, 31)
-    first = F.make_date(year, month, F.lit(1))
-    return F.when(in_range, F.when(day <= F.dayofmonth(F.last_day(first)), F.make_date(year, month, day)))
+def _as_ymd(order: str) -> str:
+    return "-".join(f"${order.index(p) + 1}" for p in "YMD")
 
 
 def date_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
     """Name of the shape whose layout the trimmed text has, or null."""
     text = strip_text(c, chars)
-    _, cases = _shape_cases(text, shapes)
     expr = None
-    for name, _, cond in cases:
+    for name, sep, order in shapes:
+        cond = text.rlike(shape_pattern(sep, order))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return F.when(text.rlike(shape_pattern(shapes)), expr)
+    return expr
+
+
+def ymd_text(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
+    """The trimmed text rewritten as ``Y-M-D`` by the first shape whose layout
+    it has; null when it has none."""
+    text = strip_text(c, chars)
+    expr = None
+    for _, sep, order in shapes:
+        pattern = shape_pattern(sep, order)
+        value = F.regexp_replace(text, pattern, _as_ymd(order))
+        expr = F.when(text.rlike(pattern), value) if expr is None else expr.when(text.rlike(pattern), value)
+    return expr
 
 
 def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
@@ -72,14 +62,8 @@ def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) ->
     two-digit month and day, nothing else) and the numbers form a real day
     with year >= 1.
     """
-    text = strip_text(c, chars)
-    p, cases = _shape_cases(text, shapes)
-    nums = [x.cast("int") for x in p]
-    expr = None
-    for _, order, cond in cases:
-        day = calendar_day(nums[order.index("Y")], nums[order.index("M")], nums[order.index("D")])
-        expr = F.when(cond, day) if expr is None else expr.when(cond, day)
-    return F.when(text.rlike(shape_pattern(shapes)), expr)
+    ymd = ymd_text(c, shapes, chars)
+    return F.when(~ymd.startswith("0000-"), ymd.try_cast("date"))
 
 
 def parsed_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:

@@ -19,14 +19,18 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
+def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, keep_if: Column | None = None) -> DataFrame:
     """One row per ``keys``: the first in ``order_by`` (ascending).
 
     Rows tied on ``order_by`` must be identical for the survivor to be
-    defined; when they are, the result is deterministic.
+    defined; when they are, the result is deterministic.  ``keep_if`` drops
+    a key whose first row fails it (tested after ranking).
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*_cols(order_by)))
-    return df.withColumn("_first_rank", rank).filter(F.col("_first_rank") == 1).drop("_first_rank")
+    first = F.col("_first_rank") == 1
+    if keep_if is not None:
+        first = first & keep_if
+    return df.withColumn("_first_rank", rank).filter(first).drop("_first_rank")
 
 
 def dedupe_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordersmith.operators.aggregate import daily_revenue, daily_revenue_rounded_once
 from ordersmith.operators.dedupe import dedupe_any, dedupe_first
 from ordersmith.operators.normalize import normalize_orders
-from ordersmith.operators.validate import keep_valid_orders
+from ordersmith.operators.validate import is_valid, keep_valid_orders
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
 
 
@@ -35,9 +35,15 @@ def clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES,
     columns of the surviving record to carry, such as ``received_at``.
     """
     order = rules.input_order if order_by is None else tuple(order_by)
-    valid = valid_orders(raw, rules, amount_type)
-    survivors = dedupe_first(valid, ["order_id"], order) if order else dedupe_any(valid, ["order_id"])
-    return survivors.select(*ORDER_COLUMNS, *keep)
+    if not order:
+        return dedupe_any(valid_orders(raw, rules, amount_type), ["order_id"]).select(*ORDER_COLUMNS, *keep)
+    # Rank every row of an id with valid rows first, then keep rank 1 if it is
+    # valid.  The validity test then sits above the window, where Catalyst
+    # cannot copy it below the normalising projection, so each value is parsed
+    # once per row; the partial window limit still runs before the shuffle.
+    flagged = normalize_orders(raw, rules, amount_type).withColumn("_valid", is_valid(rules))
+    ranked = dedupe_first(flagged, ["order_id"], [F.col("_valid").desc(), *order], keep_if=F.col("_valid"))
+    return ranked.select(*ORDER_COLUMNS, *keep)
 
 
 def clean_daily_revenue(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
