@@ -47,7 +47,10 @@ def legacy_kept_rows(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataF
         & (F.isnan(amount) | (amount > 0))
         & is_allowed("status", rules.statuses)
     )
-    return dedupe_first(norm.filter(valid), ["order_id"], list(rules.input_order))
+    flagged = norm.withColumn("_valid", valid)
+    first = dedupe_first(flagged, ["order_id"], [F.col("_valid").desc(), *rules.input_order],
+                         keep_if=F.col("_valid"))
+    return first.drop("_valid")
 
 
 def legacy_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
@@ -87,7 +90,7 @@ def modern_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> Da
     """The first Spark rewrite's clean rows: space-only trimming, strict dates,
     double amounts rounded half up, any row per duplicate id."""
     space = " "
-    parsed = F.coalesce(*[F.try_to_date(F.col("order_date"), F.lit(p)) for p in STRICT_DATE_PATTERNS])
+    parsed = F.coalesce(*[F.try_to_date(F.col("order_date"), p) for p in STRICT_DATE_PATTERNS])
     amount = F.round(F.replace(F.col("amount"), F.lit(","), F.lit("")).try_cast("double"), rules.scale)
     norm = raw.select(
         strip_text("order_id", space).alias("order_id"),
