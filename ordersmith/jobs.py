@@ -229,6 +229,21 @@ def unmapped_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.country_revenue_outside_aliases(plans.clean_orders(_raw(spark, tables_dir), R), R)
 
 
+def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer id of clean orders: orders, exact revenue, first and last order day.
+
+    A two-phase aggregate, so an account that holds a large share of all
+    orders is pre-summed in every map task before the shuffle.
+    """
+    clean = plans.clean_orders(_raw(spark, tables_dir), R)
+    return clean.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast(R.total_type).alias("total_revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+
+
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows read, clean orders kept, and summary days."""
     raw = _raw(spark, tables_dir)
