@@ -260,12 +260,12 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows per reason they were dropped or kept."""
-    return audit.reason_counts(audit.label_records(_raw(spark, tables_dir), R))
+    return audit.reason_totals(_raw(spark, tables_dir), R)
 
 
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows read, kept, duplicates and rejected."""
-    return audit.landing_file_report(audit.label_records(_raw(spark, tables_dir), R))
+    return audit.landing_file_totals(_raw(spark, tables_dir), R)
 
 
 def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,14 +54,79 @@ def label_records(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFram
     return invalid.unionByName(labelled_valid)
 
 
+def checked_records(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Raw rows with normalised copies (``n_<column>``), the first rule each
+    fails (``_base_reason``, null when valid) and ``_valid_id``: the trimmed
+    order id of a valid row, null otherwise."""
+    norm = normalized_columns(rules)
+    checked = raw.select("*", *[norm[c].alias(NORMALISED + c) for c in ORDER_COLUMNS])
+    checked = checked.withColumn("_base_reason", reject_reason(rules, prefix=NORMALISED))
+    return checked.withColumn(
+        "_valid_id", F.when(F.col("_base_reason").isNull(), F.col(NORMALISED + "order_id")))
+
+
+def _with_all_reasons(counts: DataFrame) -> DataFrame:
+    spark = counts.sparkSession
+    reasons = spark.createDataFrame([(r,) for r in ALL_REASONS], "reason string")
+    return reasons.join(counts, "reason", "left").select(
+        "reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
 def reason_counts(labelled: DataFrame) -> DataFrame:
-    """Rows per reason, one row for each reason including zero counts."""
-    spark = labelled.sparkSession
-    reasons = spark.createDataFrame([(r, i) for i, r in enumerate(ALL_REASONS)], "reason string, _rank int")
-    counts = labelled.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    return (
-        reasons.join(counts, "reason", "left")
-        .select("reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+    """Rows per reason of labelled records, one row for each reason including zeros."""
+    return _with_all_reasons(labelled.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def reason_totals(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Rows per reason computed from counts alone, without labelling rows.
+
+    Per valid id exactly one row is kept, so ``kept`` is the number of
+    distinct valid ids and ``duplicate_id`` the valid rows beyond them.  Two
+    aggregations with map-side pre-aggregation; no row is joined back.
+    """
+    checked = checked_records(raw, rules)
+    per_id = checked.groupBy("_base_reason", "_valid_id").agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_id.groupBy("_base_reason").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_ids"))
+    valid = F.col("_base_reason").isNull()
+    rows = F.when(valid, F.array(
+        F.struct(F.lit(KEPT).alias("reason"), F.col("_ids").alias("rows")),
+        F.struct(F.lit(DUPLICATE).alias("reason"), (F.col("_rows") - F.col("_ids")).alias("rows")),
+    )).otherwise(F.array(F.struct(F.col("_base_reason").alias("reason"), F.col("_rows").alias("rows"))))
+    return _with_all_reasons(totals.select(F.inline(rows)))
+
+
+def landing_file_totals(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Per landing file: rows read, kept as clean orders, later duplicates and
+    rejected, computed from aggregates.
+
+    Rows are first counted per file and valid id, keeping the id's earliest
+    position in that file.  The kept record of an id lies in the file holding
+    its earliest position overall; counting winners per file gives ``kept``.
+    """
+    checked = checked_records(raw, rules)
+    order = list(rules.input_order)
+    per_file_id = checked.groupBy("source_file", "_valid_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("received_at").alias("_received_at"),
+        F.min(F.struct(*order)).alias("_first"),
+    )
+    winners = (
+        per_file_id.filter(F.col("_valid_id").isNotNull())
+        .groupBy("_valid_id").agg(F.min("_first").alias("_w"))
+        .groupBy(F.col("_w.source_file").alias("source_file")).agg(F.count(F.lit(1)).alias("kept"))
+    )
+    valid = F.col("_valid_id").isNotNull()
+    per_file = per_file_id.groupBy("source_file").agg(
+        F.min("_received_at").alias("received_at"),
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.sum(F.when(valid, F.col("_n")).otherwise(0)).cast("bigint").alias("_valid_rows"),
+        F.sum(F.when(~valid, F.col("_n")).otherwise(0)).cast("bigint").alias("rejected"),
+    )
+    kept = F.coalesce(F.col("kept"), F.lit(0)).cast("bigint")
+    return per_file.join(winners, "source_file", "left").select(
+        "source_file", "received_at", "rows", kept.alias("kept"),
+        (F.col("_valid_rows") - kept).alias("duplicates"), "rejected",
     )
 
 

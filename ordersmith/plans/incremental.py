@@ -8,8 +8,10 @@ whose run inserted the row.  A run over landing day ``D``:
 2. drops ids already present in partitions of days before ``D`` - earlier
    winners are never overwritten,
 3. replaces partition ``D`` with what is left (dynamic partition overwrite),
-4. recomputes the summary rows of every order date it touched, replacing
-   only those dates' partitions of the summary table.
+4. recomputes the summary rows of every order date it touched.  The summary
+   is partitioned by order month (it holds one row per day, so a folder per
+   day would be mostly overhead); every month holding a touched date is
+   recomputed from the clean table and replaced.
 
 Rerunning a loaded day recomputes exactly the same partition, so it changes
 nothing.  A run may cover several landing days; because input order starts
@@ -30,6 +32,7 @@ from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
 from ordersmith.session import checkpointed
 
 DAY = "landing_day"
+MONTH = "order_month"
 
 
 def with_landing_day(raw: DataFrame) -> DataFrame:
@@ -69,20 +72,34 @@ def load_landing_days(raw: DataFrame, clean_path: str, summary_path: str,
     # Materialise before writing: the rows to insert must not be recomputed
     # from a table this step is rewriting.
     inserts = checkpointed(firsts.select(*ORDER_COLUMNS, DAY))
-    (inserts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range-partition on (day, id) so that each day folder gets few files while
+    # a large day still spreads over several write tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (inserts.repartitionByRange(n, DAY, "order_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(clean_path))
-    touched = inserts.select("order_date").distinct()
-    table = spark.read.parquet(clean_path)
-    restated = checkpointed(daily_revenue(table.join(touched, "order_date", "left_semi"), rules))
-    (restated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_date").parquet(summary_path))
+    # The table after the write is the earlier rows outside the replaced day
+    # folders plus the inserts; build it from those instead of listing the
+    # table again.  The replaced days are few (bounded by the calendar).
+    replaced = [r[0] for r in inserts.select(DAY).distinct().collect()]
+    table = inserts
+    if existing is not None:
+        table = existing.filter(~F.col(DAY).isin(replaced)).select(*ORDER_COLUMNS, DAY).unionByName(inserts)
+    touched = inserts.select(F.trunc("order_date", "month").alias(MONTH)).distinct()
+    table = table.withColumn(MONTH, F.trunc("order_date", "month"))
+    restated = checkpointed(
+        daily_revenue(table.join(touched, MONTH, "left_semi"), rules)
+        .withColumn(MONTH, F.trunc("order_date", "month")))
+    (restated.repartitionByRange(n, MONTH)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(summary_path))
     return {"inserted": inserts.count(), "dates": restated.count()}
 
 
 def landing_days(raw: DataFrame) -> list:
     """The distinct landing days of ``raw`` in order (one value per day, so
     the list is bounded by the calendar span, not by the row count)."""
-    return [r[0] for r in with_landing_day(raw).select(DAY).distinct().orderBy(DAY).collect()]
+    return sorted(r[0] for r in with_landing_day(raw).select(DAY).distinct().collect())
 
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -90,5 +107,4 @@ def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 
 
 def read_summary_table(spark: SparkSession, summary_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    return spark.read.parquet(summary_path).select(
-        F.col("order_date").cast("date").alias("order_date"), F.col("total_revenue").cast(rules.total_type))
+    return spark.read.parquet(summary_path).select("order_date", F.col("total_revenue").cast(rules.total_type))
