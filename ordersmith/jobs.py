@@ -38,7 +38,7 @@ from ordersmith.plans import clean as plans
 from ordersmith.plans import etl, incremental
 from ordersmith.functions.text import map_aliases
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS
-from ordersmith.session import scratch_path
+from ordersmith.session import scratch_path, spread_small_input
 from ordersmith.sources import landed_csv, sinks
 from ordersmith.sources.tables import read_country_aliases, read_order_files, read_raw_orders, table_path
 from ordersmith.streaming import clean_stream
@@ -48,7 +48,11 @@ RAW_COLUMNS = ("source_file", "line_no", "received_at", *ORDER_COLUMNS, "remarks
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_raw_orders(spark, tables_dir)
+    return spread_small_input(read_raw_orders(spark, tables_dir))
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_small_input(read_order_files(spark, tables_dir))
 
 
 # --- normalisation -----------------------------------------------------------
@@ -283,17 +287,17 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_order_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of landed CSV files bound by their own headers, every column as text."""
-    return landed_csv.landed_records(read_order_files(spark, tables_dir)).select(
+    return landed_csv.landed_records(_files(spark, tables_dir)).select(
         "file_name", "record_no", *ORDER_COLUMNS)
 
 
 def csv_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: data records, missing required columns, acceptance and BOM."""
-    return landed_csv.file_report(read_order_files(spark, tables_dir))
+    return landed_csv.file_report(_files(spark, tables_dir))
 
 
 def _landed_as_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_csv.as_raw_orders(landed_csv.landed_records(read_order_files(spark, tables_dir)))
+    return landed_csv.as_raw_orders(landed_csv.landed_records(_files(spark, tables_dir)))
 
 
 def clean_orders_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +332,7 @@ def orders_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_etl_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job fed from landed CSV files, with a report of rejected files."""
     out = scratch_path(spark, "orders_etl_csv")
-    files = read_order_files(spark, tables_dir)
+    files = _files(spark, tables_dir)
     report = landed_csv.file_report(files)
     report.write.mode("overwrite").parquet(f"{out}/file_report")
     raw = landed_csv.as_raw_orders(landed_csv.landed_records(files))

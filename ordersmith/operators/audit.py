@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordersmith.operators.normalize import normalized_columns
 from ordersmith.operators.validate import ALL_REASONS, DUPLICATE, KEPT, reject_reason
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
+from ordersmith.session import checkpointed
 
 # Prefix of the normalised copies of the order columns kept beside the raw text.
 NORMALISED = "n_"
@@ -30,11 +31,13 @@ def label_records(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFram
     """
     order = list(rules.input_order)
     norm = normalized_columns(rules)
-    checked = raw.select(
+    # Row ids tell identical copies apart; checkpointing fixes them, so the
+    # winner search and the labelling see the same ids even if tasks rerun.
+    checked = checkpointed(raw.select(
         "*",
         F.monotonically_increasing_id().alias("_row_id"),
         *[norm[c].alias(NORMALISED + c) for c in ORDER_COLUMNS],
-    ).withColumn("_base_reason", reject_reason(rules, prefix=NORMALISED))
+    ).withColumn("_base_reason", reject_reason(rules, prefix=NORMALISED)))
     out_cols = raw.columns + [NORMALISED + c for c in ORDER_COLUMNS]
 
     invalid = checked.filter(F.col("_base_reason").isNotNull()).select(

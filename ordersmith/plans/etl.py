@@ -100,13 +100,14 @@ def run_orders_etl(raw: DataFrame, clean_path: str, summary_path: str,
     rows_in = raw.count()
     staged = stage(clean if clean is not None else clean_orders(raw, rules), "orders_etl_clean")
     summary = daily_revenue(staged, rules)
-    publish_summary_check(staged, summary, rules)
+    checked = publish_summary_check(staged, summary, rules)
     if "clean" in steps:
         write_clean_orders(staged, clean_path)
     if "summary" in steps:
         write_daily_summary(summary, summary_path)
-    rows_clean = read_csv_text(spark, clean_path).count() if "clean" in steps else staged.count()
-    days = read_csv_text(spark, summary_path).count() if "summary" in steps else summary.count()
+    # Both outputs are written from the staged snapshot, so its row count and
+    # the reconciled day count are the written counts.
+    rows_clean, days = staged.count(), checked["summary_days"]
     log.info("orders job: %d rows in, %d clean, %d days", rows_in, rows_clean, days)
     return spark.createDataFrame([(rows_in, rows_clean, days)], COUNTS_SCHEMA)
 

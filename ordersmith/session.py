@@ -34,3 +34,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    A table stored as one file with one row group is read by a single task,
+    which then also does all the per-row parsing.  When the scan has fewer
+    partitions than ``defaultParallelism`` the input is small relative to the
+    cluster, so a round-robin repartition is cheap and lets every slot work;
+    a large input already has enough splits and is left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
