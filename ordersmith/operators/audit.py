@@ -109,11 +109,14 @@ def landing_file_totals(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> Da
     """
     checked = checked_records(raw, rules)
     order = list(rules.input_order)
-    per_file_id = checked.groupBy("source_file", "_valid_id").agg(
+    # One row per file and valid id (copies and repeats collapsed), shared by
+    # both branches below; checkpointing it means the input is scanned and
+    # parsed once.
+    per_file_id = checkpointed(checked.groupBy("source_file", "_valid_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("received_at").alias("_received_at"),
         F.min(F.struct(*order)).alias("_first"),
-    )
+    ))
     winners = (
         per_file_id.filter(F.col("_valid_id").isNotNull())
         .groupBy("_valid_id").agg(F.min("_first").alias("_w"))
