@@ -233,6 +233,14 @@ def unmapped_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.country_revenue_outside_aliases(plans.clean_orders(_raw(spark, tables_dir), R), R)
 
 
+def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders and exact revenue per calendar month of the order day and
+    canonical country; ``order_month`` is the month's first day."""
+    clean = plans.clean_orders(_raw(spark, tables_dir), R)
+    return revenue_by(clean.withColumn("order_month", F.trunc("order_date", "month")),
+                      ["order_month", "country"], R)
+
+
 def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer id of clean orders: orders, exact revenue, first and last order day.
 
