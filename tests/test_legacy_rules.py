@@ -100,3 +100,33 @@ def test_parity_flags_only_days_that_differ(spark):
             assert r.differs
         else:
             assert r.differs == (abs(Decimal(repr(r.legacy_revenue)) - r.total_revenue) >= Decimal("0.005"))
+
+
+RAW_SCHEMA = ("source_file string, line_no int, received_at timestamp, order_id string, customer_id string, "
+              "country string, order_date string, amount string, status string, remarks string")
+
+
+def test_first_rewrite_behaves_as_written(spark):
+    t0 = dt.datetime(2031, 1, 1)
+    rows = [
+        ("f", 2, t0, "1", "C1", " us ", "2031-01-05", "1,234.5", " paid ", None),
+        ("f", 3, t0, "2", "C1", "us", "2031-1-5", "5", "paid", None),
+        ("f", 4, t0, "3", "C1", "us", "2031-01-05", "5", "\tpaid", None),
+        ("f", 5, t0, "4", "C1", "\tgh", "01/05/2031", "2.675", "shipped", None),
+        ("f", 6, t0, "5", "C1", "uk", " 2031-01-05", "5", "paid", None),
+        ("f", 7, t0, "6", "C1", "  ", "05-01-2031", "12d", "paid", None),
+        ("f", 8, t0, "7", "C1", "  ", "2031/01/05", "7", "PAID", None),
+    ]
+    got = {r.order_id: tuple(r)[1:] for r in jobs_modern(spark, rows).collect()}
+    assert got == {
+        "1": ("C1", "USA", "2031-01-05", 1234.5, "PAID"),
+        "4": ("C1", "\tGH", "2031-01-05", 2.68, "SHIPPED"),
+        "6": ("C1", "UNKNOWN", "2031-01-05", 12.0, "PAID"),
+        "7": ("C1", "UNKNOWN", "2031-01-05", 7.0, "PAID"),
+    }
+
+
+def jobs_modern(spark, rows):
+    from ordersmith.operators.legacy import modern_clean_orders
+
+    return modern_clean_orders(spark.createDataFrame(rows, RAW_SCHEMA))
