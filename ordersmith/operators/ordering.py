@@ -42,9 +42,13 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A per-row id as the last key lets the range partitioner split a value
+    # shared by many rows over several partitions instead of one.
+    keys = [*order_by, "_tie"]
     ranged = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
@@ -57,5 +61,5 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_start") + 1).cast("bigint"))
-        .drop("_part", "_row", "_size", "_start", "_offset")
+        .drop("_tie", "_part", "_row", "_size", "_start", "_offset")
     )

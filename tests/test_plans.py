@@ -76,6 +76,14 @@ def test_positions_with_ties_are_distinct_and_gapless(spark):
     assert [r.k for r in by_pos] == sorted(r.k for r in got)
 
 
+def test_positions_split_a_value_shared_by_most_rows(spark):
+    df = spark.createDataFrame([(0 if i % 3 else 1, i) for i in range(3000)], "k int, id int")
+    got = with_position(df, ["k"], partitions=6)
+    sizes = got.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in sizes) < 3000 * 2 // 3
+    assert sorted(r.position for r in got.collect()) == list(range(1, 3001))
+
+
 def test_positions_of_an_empty_frame(spark):
     df = spark.createDataFrame([], "k int")
     assert with_position(df, ["k"]).count() == 0
