@@ -1,12 +1,18 @@
 """Audits of a cleaning run: why each record was dropped, where duplicates
 disagree, which landing files were loaded twice, how late orders landed.
 
-``label_records`` gives every raw row its reason.  The kept record of an id
-is found with an aggregate (the smallest input position per id, pre-summed in
-every map task) and matched back by an equi-join on the id *and* the full
-position, so neither step gathers all rows of one id, or all copies of one
-record, into a single task.  Rows rejected before deduplication never enter
-the join, so a large share of blank ids cannot skew it either.
+Counts (``reason_totals``, ``landing_file_totals``) come from two-level
+aggregates: per valid id exactly one record is kept, so the kept count is
+the number of distinct valid ids and the kept record's file is the file of
+the id's earliest position.  Map-side pre-aggregation collapses a hot id or
+a large group of copies before any shuffle, and no row is joined back.
+
+``label_records`` gives every raw row its reason, for outputs that need the
+rows themselves (the quarantine).  The kept record of an id is found with an
+aggregate and matched back by an equi-join on the id *and* the full position,
+so neither step gathers all rows of one id, or all copies of one record, into
+a single task.  Rows rejected before deduplication never enter the join, so
+a large share of blank ids cannot skew it either.
 """
 
 from __future__ import annotations
@@ -141,18 +147,6 @@ def quarantine(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("reason") != KEPT)
 
 
-def landing_file_report(labelled: DataFrame) -> DataFrame:
-    """Per landing file: rows read, kept as clean orders, later duplicates, rejected."""
-    reason = F.col("reason")
-    return labelled.groupBy("source_file").agg(
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(reason == KEPT, 1)).alias("kept"),
-        F.count(F.when(reason == DUPLICATE, 1)).alias("duplicates"),
-        F.count(F.when(~reason.isin(KEPT, DUPLICATE), 1)).alias("rejected"),
-    )
-
-
 def duplicate_conflicts(valid: DataFrame) -> DataFrame:
     """Order ids with two or more valid rows, how many distinct versions they
     carry, and whether the kept row depends on which duplicate wins.

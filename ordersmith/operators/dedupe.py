@@ -36,12 +36,3 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_by: Sequence, keep_if
 def dedupe_any(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One unspecified row per ``keys``, with map-side pre-aggregation."""
     return df.dropDuplicates(list(keys))
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str = "_first") -> DataFrame:
-    """Per key, the smallest ``order_by`` tuple as a struct column ``name``.
-
-    A plain aggregate with partial aggregation, so it is safe for keys that
-    hold a large share of the rows.
-    """
-    return df.groupBy(*keys).agg(F.min(F.struct(*order_by)).alias(name))
