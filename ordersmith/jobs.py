@@ -35,7 +35,7 @@ from ordersmith.operators.normalize import select_order_columns as select_six
 from ordersmith.operators.normalize import trim_identifiers as trim_ids
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans import clean as plans
-from ordersmith.plans import etl, incremental
+from ordersmith.plans import etl, incremental, legacy_etl
 from ordersmith.functions.text import map_aliases
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS
 from ordersmith.session import scratch_path, spread_small_input
@@ -365,8 +365,12 @@ def _log_alert(exc: BaseException) -> None:
 # --- earlier versions of the job -------------------------------------------------
 
 def legacy_orders_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows under the original row-at-a-time rules (float amounts)."""
-    return legacy.legacy_clean_orders(_raw(spark, tables_dir), R)
+    """The original row-at-a-time job: clean rows (float amounts) written in
+    input order and its daily totals in date order; returns the clean rows
+    read back."""
+    out = scratch_path(spark, "legacy_etl")
+    legacy_etl.write_legacy_outputs(_raw(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
+    return legacy_etl.read_legacy_clean(spark, f"{out}/clean_orders")
 
 
 def legacy_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,10 +53,14 @@ def legacy_kept_rows(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataF
     return first.drop("_valid")
 
 
-def legacy_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """Clean rows of the original script: amounts as doubles rounded to cents."""
+def legacy_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES, keep_order: bool = False) -> DataFrame:
+    """Clean rows of the original script: amounts as doubles rounded to cents.
+
+    ``keep_order`` also returns the input-order columns of each kept row.
+    """
     kept = legacy_kept_rows(raw, rules)
-    return kept.select(*ORDER_COLUMNS[:4], round_float("raw_amount", rules.scale).alias("amount"), "status")
+    extra = list(rules.input_order) if keep_order else []
+    return kept.select(*ORDER_COLUMNS[:4], round_float("raw_amount", rules.scale).alias("amount"), "status", *extra)
 
 
 def legacy_daily_summary(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:

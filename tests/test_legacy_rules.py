@@ -3,8 +3,10 @@ the same rows."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import pytest
@@ -130,3 +132,25 @@ def jobs_modern(spark, rows):
     from ordersmith.operators.legacy import modern_clean_orders
 
     return modern_clean_orders(spark.createDataFrame(rows, RAW_SCHEMA))
+
+
+def test_legacy_outputs_are_written_in_input_and_date_order(spark, tmp_path):
+    from ordersmith.operators.legacy import legacy_clean_orders
+    from ordersmith.plans import legacy_etl
+
+    raw = read_raw_orders(spark, tables_dir("odd"))
+    clean_path, summary_path = str(tmp_path / "clean"), str(tmp_path / "summary")
+    legacy_etl.write_legacy_outputs(raw, clean_path, summary_path)
+    want = [r.order_id for r in sorted(legacy_clean_orders(raw, keep_order=True).collect(),
+                                       key=lambda r: (r.received_at, r.source_file, r.line_no))]
+    ids, dates = [], []
+    for folder, sink in ((clean_path, ids), (summary_path, dates)):
+        for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
+                sink += [row[0] for row in list(csv.reader(fh))[1:]]
+    assert ids == want
+    assert dates == sorted(dates)
+    back = {r.order_id: r.amount for r in legacy_etl.read_legacy_clean(spark, clean_path).collect()}
+    direct = {r.order_id: r.amount for r in legacy_clean_orders(raw).collect()}
+    assert back.keys() == direct.keys()
+    assert all(_same_float(back[k], direct[k]) for k in direct)
