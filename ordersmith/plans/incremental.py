@@ -64,7 +64,7 @@ def load_landing_days(raw: DataFrame, clean_path: str, summary_path: str,
     firsts = clean_orders(batch, rules, keep=(DAY,))
     existing = _table_or_none(spark, clean_path)
     if existing is not None:
-        first_day = firsts.agg(F.min(DAY)).first()[0]
+        first_day = min(days) if days else batch.agg(F.min(DAY)).first()[0]
         if first_day is None:
             return {"inserted": 0, "dates": 0}
         earlier = existing.filter(F.col(DAY) < F.lit(first_day)).select("order_id")
