@@ -16,14 +16,20 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersmith.rules import ORDER_COLUMNS
 
+# Ship this module's helper to Python workers by value, so jobs work whether
+# or not the package is installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BOM = "\ufeff"
 # Stand-in for a carriage return that is not followed by a line feed, which
 # the csv module would otherwise treat as a record end.
