@@ -48,9 +48,17 @@ RAW_COLUMNS = ("source_file", "line_no", "received_at", *ORDER_COLUMNS, "remarks
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records for jobs that parse every row: a single-split scan is
+    spread over all task slots first."""
     return spread_small_input(read_raw_orders(spark, tables_dir))
 
 
+def _raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records as scanned, for jobs that filter whole rows cheaply or
+    aggregate before parsing; spreading would only move wide rows."""
+    return read_raw_orders(spark, tables_dir)
+
+
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_input(read_order_files(spark, tables_dir))
 
@@ -64,36 +72,36 @@ def normalize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw record's order and customer ids with edge white space removed."""
-    return trim_ids(_raw(spark, tables_dir), R).select("source_file", "line_no", "order_id", "customer_id")
+    return trim_ids(_raw_scan(spark, tables_dir), R).select("source_file", "line_no", "order_id", "customer_id")
 
 
 def select_order_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six raw order columns in fixed order; file, line, time and remarks dropped."""
-    return select_six(_raw(spark, tables_dir))
+    return select_six(_raw_scan(spark, tables_dir))
 
 
 def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw status spelling, its code, whether it is accepted, and its row count."""
-    spellings = value_counts(_raw(spark, tables_dir), "status", "raw_status")
+    spellings = value_counts(_raw_scan(spark, tables_dir), "status", "raw_status")
     code = normalize_code("raw_status", R.whitespace)
     return spellings.select("raw_status", code.alias("status"), is_allowed(code, R.statuses).alias("accepted"), "rows")
 
 
 def normalize_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw country spelling with its canonical country by the fixed rules."""
-    spellings = value_counts(_raw(spark, tables_dir), "country", "raw_country")
+    spellings = value_counts(_raw_scan(spark, tables_dir), "country", "raw_country")
     return spellings.select(
         "raw_country", map_aliases("raw_country", R.aliases, R.blank_country, R.whitespace).alias("country"), "rows")
 
 
 def normalize_country_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw country spelling canonicalised by the maintained alias table."""
-    return canonical_countries(_raw(spark, tables_dir), read_country_aliases(spark, tables_dir), R)
+    return canonical_countries(_raw_scan(spark, tables_dir), read_country_aliases(spark, tables_dir), R)
 
 
 def parse_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw order-date text with its day and the shape it fitted."""
-    texts = value_counts(_raw(spark, tables_dir), "order_date", "raw_order_date")
+    texts = value_counts(_raw_scan(spark, tables_dir), "order_date", "raw_order_date")
     return texts.select(
         "raw_order_date",
         parse_first_date("raw_order_date", chars=R.whitespace).alias("order_date"),
@@ -114,13 +122,13 @@ def format_iso_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw amount text with its exact money value, or null."""
-    texts = value_counts(_raw(spark, tables_dir), "amount", "raw_amount")
+    texts = value_counts(_raw_scan(spark, tables_dir), "amount", "raw_amount")
     return texts.select("raw_amount", fn.parse_amount("raw_amount", R.money_type, R.whitespace).alias("amount"), "rows")
 
 
 def round_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct accepted raw amount: exact value, value in cents, and whether rounding changed it."""
-    texts = _raw(spark, tables_dir).select(F.col("amount").alias("raw_amount")).distinct()
+    texts = _raw_scan(spark, tables_dir).select(F.col("amount").alias("raw_amount")).distinct()
     cents = fn.parse_amount("raw_amount", R.money_type, R.whitespace)
     exact = fn.parse_amount("raw_amount", R.exact_type, R.whitespace)
     return (
@@ -139,13 +147,13 @@ def _raw_rows(df: DataFrame) -> DataFrame:
 
 def check_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose order id and customer id are both present once trimmed."""
-    raw = _raw(spark, tables_dir)
+    raw = _raw_scan(spark, tables_dir)
     return _raw_rows(raw.filter(has_text(strip_text("order_id", R.whitespace), strip_text("customer_id", R.whitespace))))
 
 
 def check_parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose order date and amount both parse."""
-    raw = _raw(spark, tables_dir)
+    raw = _raw_scan(spark, tables_dir)
     ok = (parse_first_date("order_date", chars=R.whitespace).isNotNull()
           & fn.parse_amount("amount", R.money_type, R.whitespace).isNotNull())
     return _raw_rows(raw.filter(ok))
@@ -153,13 +161,13 @@ def check_parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positive_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose amount, rounded to cents, is above zero."""
-    raw = _raw(spark, tables_dir)
+    raw = _raw_scan(spark, tables_dir)
     return _raw_rows(raw.filter(exceeds(fn.parse_amount("amount", R.money_type, R.whitespace), R.min_amount)))
 
 
 def allowed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose trimmed, upper-cased status is accepted."""
-    raw = _raw(spark, tables_dir)
+    raw = _raw_scan(spark, tables_dir)
     return _raw_rows(raw.filter(is_allowed(normalize_code("status", R.whitespace), R.statuses)))
 
 
@@ -288,7 +296,7 @@ def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files whose records were loaded more than once."""
-    return audit.redelivered_files(_raw(spark, tables_dir))
+    return audit.redelivered_files(_raw_scan(spark, tables_dir))
 
 
 # --- landed CSV files ----------------------------------------------------------
