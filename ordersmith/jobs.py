@@ -20,6 +20,7 @@ from ordersmith.functions import (
     has_text,
     iso_date,
     is_allowed,
+    map_aliases,
     normalize_code,
     parse_first_date,
     parsed_shape,
@@ -36,7 +37,6 @@ from ordersmith.operators.normalize import trim_identifiers as trim_ids
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans import clean as plans
 from ordersmith.plans import etl, incremental, legacy_etl
-from ordersmith.functions.text import map_aliases
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS
 from ordersmith.session import scratch_path, spread_small_input
 from ordersmith.sources import landed_csv, sinks
