@@ -351,6 +351,10 @@ def orders_etl_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
     report = landed_csv.file_report(files)
     report.write.mode("overwrite").parquet(f"{out}/file_report")
+    rejected = spark.read.parquet(f"{out}/file_report").filter(~F.col("accepted")).count()
+    if rejected:
+        logging.getLogger(__name__).warning(
+            "%d landed files lack a required column; see %s/file_report", rejected, out)
     raw = landed_csv.as_raw_orders(landed_csv.landed_records(files))
     return etl.run_orders_etl(raw, f"{out}/clean_orders", f"{out}/daily_summary", R)
 
