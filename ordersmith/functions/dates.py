@@ -18,15 +18,18 @@ from ordersmith.functions.text import strip_text
 from ordersmith.rules import DATE_SHAPES, UNICODE_WHITESPACE
 
 _WIDTH = {"Y": "([0-9]{4})", "M": "([0-9]{1,2})", "D": "([0-9]{1,2})"}
+# Strict layouts: two-digit month and day.
+_STRICT_WIDTH = {"Y": "([0-9]{4})", "M": "([0-9]{2})", "D": "([0-9]{2})"}
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def shape_pattern(sep: str, order: str) -> str:
+def shape_pattern(sep: str, order: str, lenient: bool = True) -> str:
     """Anchored pattern of one layout, one group per number in ``order``."""
-    return "^" + sep.join(_WIDTH[p] for p in order) + "$"
+    widths = _WIDTH if lenient else _STRICT_WIDTH
+    return "^" + sep.join(widths[p] for p in order) + "$"
 
 
 def _as_ymd(order: str) -> str:
@@ -43,26 +46,28 @@ def date_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column
     return expr
 
 
-def ymd_text(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
+def ymd_text(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE, lenient: bool = True) -> Column:
     """The trimmed text rewritten as ``Y-M-D`` by the first shape whose layout
-    it has; null when it has none."""
-    text = strip_text(c, chars)
+    it has; null when it has none.  ``lenient=False`` neither trims nor
+    accepts one-digit months and days."""
+    text = strip_text(c, chars) if lenient else _col(c)
     expr = None
     for _, sep, order in shapes:
-        pattern = shape_pattern(sep, order)
+        pattern = shape_pattern(sep, order, lenient)
         value = F.regexp_replace(text, pattern, _as_ymd(order))
         expr = F.when(text.rlike(pattern), value) if expr is None else expr.when(text.rlike(pattern), value)
     return expr
 
 
-def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
+def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE, lenient: bool = True) -> Column:
     """Parse trimmed text by the first shape it fits; null when none fits.
 
     A shape fits when the text has its layout (four-digit year, one- or
     two-digit month and day, nothing else) and the numbers form a real day
-    with year >= 1.
+    with year >= 1.  ``lenient=False`` is the strict variant: the text is not
+    trimmed and month and day need two digits.
     """
-    ymd = ymd_text(c, shapes, chars)
+    ymd = ymd_text(c, shapes, chars, lenient)
     return F.when(~ymd.startswith("0000-"), ymd.try_cast("date"))
 
 

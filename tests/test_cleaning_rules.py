@@ -159,6 +159,14 @@ def test_date_shapes(spark):
     assert [(r.d, r.s) for r in got] == [(d[1], d[2]) for d in DATES]
 
 
+def test_strict_date_shapes(spark):
+    texts = ["2031-03-04", "2031-3-4", " 2031-03-04", "03/04/2031", "3/4/2031", "04-03-2031", "2031-02-30"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r.d for r in df.select(fn.parse_first_date("v", lenient=False).alias("d")).collect()]
+    day = dt.date(2031, 3, 4)
+    assert got == [day, None, None, day, None, day, None]
+
+
 AMOUNTS = [
     ("1,234.50", "1234.50"), ("12,50", "1250.00"), ("1.234,50", "1.23"), ("1e3", "1000.00"),
     ("2.675", "2.68"), ("0.125", "0.13"), ("-0.125", "-0.13"), ("0.004", "0.00"), ("0.005", "0.01"),
