@@ -205,7 +205,7 @@ def clean_orders_in_input_order(spark: SparkSession, tables_dir: str) -> DataFra
 
 def duplicate_order_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids with several valid records and whether those records disagree."""
-    return audit.duplicate_conflicts(plans.valid_orders(_raw(spark, tables_dir), R))
+    return audit.duplicate_conflicts(normalize(_raw(spark, tables_dir), R), R)
 
 
 # --- revenue -----------------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.operators.normalize import normalized_columns
-from ordersmith.operators.validate import ALL_REASONS, DUPLICATE, KEPT, reject_reason
+from ordersmith.operators.validate import ALL_REASONS, DUPLICATE, KEPT, is_valid, reject_reason
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
 from ordersmith.session import checkpointed
 
@@ -147,16 +147,20 @@ def quarantine(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("reason") != KEPT)
 
 
-def duplicate_conflicts(valid: DataFrame) -> DataFrame:
+def duplicate_conflicts(normalized: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """Order ids with two or more valid rows, how many distinct versions they
     carry, and whether the kept row depends on which duplicate wins.
 
-    Two aggregations with map-side pre-aggregation: first per id and version,
-    then per id.
+    Takes normalised rows.  Validity depends only on the grouped columns, so
+    rows are grouped first and only valid ones counted; the filter then acts
+    on an aggregate Catalyst cannot push down, and every value is parsed
+    once.  Both aggregations pre-aggregate map-side.
     """
-    versions = valid.groupBy("order_id", *ORDER_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = normalized.groupBy("order_id", *ORDER_COLUMNS[1:]).agg(
+        F.count(F.when(is_valid(rules), 1)).alias("_copies"))
     return (
-        versions.groupBy("order_id")
+        versions.filter(F.col("_copies") > 0)
+        .groupBy("order_id")
         .agg(F.sum("_copies").cast("bigint").alias("valid_rows"), F.count(F.lit(1)).alias("versions"))
         .filter(F.col("valid_rows") >= 2)
         .withColumn("conflicting", F.col("versions") > 1)
