@@ -20,7 +20,9 @@ with the landing time, that equals running them one at a time in day order.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,31 @@ def with_landing_day(raw: DataFrame) -> DataFrame:
     return raw.withColumn(DAY, utc_date("received_at"))
 
 
+def landing_window(days: Sequence[dt.date]):
+    """A filter on ``received_at`` covering the UTC landing ``days``.
+
+    Consecutive days are merged into one half-open range, so the filter stays
+    small and reaches the Parquet scan, where row groups and files outside
+    the ranges are skipped instead of being read and parsed.
+    """
+    spans, start, end = [], None, None
+    for day in sorted(set(days)):
+        if start is not None and day == end:
+            end = day + dt.timedelta(days=1)
+            continue
+        if start is not None:
+            spans.append((start, end))
+        start, end = day, day + dt.timedelta(days=1)
+    if start is not None:
+        spans.append((start, end))
+
+    def at(day):
+        return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+    ts = F.col("received_at")
+    return reduce(lambda a, b: a | b, [(ts >= at(a)) & (ts < at(b)) for a, b in spans], F.lit(False))
+
+
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -59,7 +86,7 @@ def load_landing_days(raw: DataFrame, clean_path: str, summary_path: str,
     spark = raw.sparkSession
     batch = with_landing_day(raw)
     if days is not None:
-        batch = batch.filter(F.col(DAY).isin(list(days)))
+        batch = batch.filter(landing_window(days) & F.col(DAY).isin(list(days)))
     # First valid record per id within the run, keeping the landing day of the survivor.
     firsts = clean_orders(batch, rules, keep=(DAY,))
     existing = _table_or_none(spark, clean_path)

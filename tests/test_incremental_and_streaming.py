@@ -112,3 +112,13 @@ def test_stream_record_arriving_out_of_order_replaces_later_winner(spark):
     assert rows_of(clean_stream.current_clean_orders(spark, f"{out}/clean")) == rows_of(clean_orders(raw))
     assert rows_of(clean_stream.current_daily_revenue(spark, f"{out}/revenue")) == \
         rows_of(daily_revenue(clean_orders(raw)))
+
+
+def test_landing_window_matches_utc_days(spark):
+    times = [dt.datetime(2031, 1, 1, 23, 59, 59), dt.datetime(2031, 1, 2, 0, 0, 0), dt.datetime(2031, 1, 3, 12),
+             dt.datetime(2031, 1, 4, 0, 0, 0), dt.datetime(2031, 1, 6, 5)]
+    df = spark.createDataFrame([(t,) for t in times], "received_at timestamp")
+    days = [dt.date(2031, 1, 2), dt.date(2031, 1, 3), dt.date(2031, 1, 6)]
+    got = sorted(r.received_at for r in df.filter(incremental.landing_window(days)).collect())
+    assert got == [dt.datetime(2031, 1, 2, 0, 0, 0), dt.datetime(2031, 1, 3, 12), dt.datetime(2031, 1, 6, 5)]
+    assert df.filter(incremental.landing_window([])).count() == 0
