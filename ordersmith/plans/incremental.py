@@ -94,8 +94,14 @@ def load_landing_days(raw: DataFrame, clean_path: str, summary_path: str,
         first_day = min(days) if days else batch.agg(F.min(DAY)).first()[0]
         if first_day is None:
             return {"inserted": 0, "dates": 0}
+        # Which of this run's ids were won before: the history is probed with
+        # the run's ids, so when the run is small adaptive execution can
+        # broadcast its ids and the history is scanned without a shuffle;
+        # beyond the broadcast threshold it falls back to a shuffle join.
+        firsts = checkpointed(firsts)
         earlier = existing.filter(F.col(DAY) < F.lit(first_day)).select("order_id")
-        firsts = firsts.join(earlier, "order_id", "left_anti")
+        taken = earlier.join(firsts.select("order_id"), "order_id", "left_semi")
+        firsts = firsts.join(taken, "order_id", "left_anti")
     # Materialise before writing: the rows to insert must not be recomputed
     # from a table this step is rewriting.
     inserts = checkpointed(firsts.select(*ORDER_COLUMNS, DAY))
