@@ -55,6 +55,10 @@ def merge_batch(batch: DataFrame, batch_id: int, clean_path: str, revenue_path:
     cands = clean_orders(batch, rules, keep=order).withColumn("_pos", pos)
     changes = _read_or_none(spark, clean_path)
     if changes is not None:
+        # The batch's candidates feed both the history probe and the merge;
+        # materialise them once.  The probe keeps the history on the left, so
+        # a small batch's ids can be broadcast and the history is not shuffled.
+        cands = checkpointed(cands)
         earlier = changes.filter(F.col(BATCH) < batch_id)
         touched = earlier.join(cands.select("order_id"), "order_id", "left_semi")
         prev = latest_winners(touched, rules).select(
