@@ -50,7 +50,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     cluster, so a round-robin repartition is cheap and lets every slot work;
     a large input already has enough splits and is left as it is.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
