@@ -112,3 +112,11 @@ def modern_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> Da
         & is_allowed("status", rules.statuses)
     )
     return norm.filter(valid).dropDuplicates(["order_id"])
+
+
+def modern_daily_summary(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """The first Spark rewrite's daily totals: its rounded double amounts summed
+    per day and rounded half up again.  Which duplicate it keeps is arbitrary,
+    so totals are defined only where duplicates agree."""
+    clean = modern_clean_orders(raw, rules)
+    return clean.groupBy("order_date").agg(F.round(F.sum("amount"), rules.scale).alias("total_revenue"))

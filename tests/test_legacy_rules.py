@@ -154,3 +154,14 @@ def test_legacy_outputs_are_written_in_input_and_date_order(spark, tmp_path):
     direct = {r.order_id: r.amount for r in legacy_clean_orders(raw).collect()}
     assert back.keys() == direct.keys()
     assert all(_same_float(back[k], direct[k]) for k in direct)
+
+
+def test_first_rewrite_daily_totals(spark):
+    from ordersmith.operators.legacy import modern_daily_summary
+
+    t0 = dt.datetime(2031, 1, 1)
+    rows = [("f", i + 2, t0, f"O{i}", "C1", "us", day, amount, "paid", None)
+            for i, (day, amount) in enumerate([("2031-01-05", "1.005"), ("2031-01-05", "2.675"),
+                                                ("2031-01-06", "1,000"), ("2031-01-06", "0.004")])]
+    got = {r.order_date: r.total_revenue for r in modern_daily_summary(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
+    assert got == {"2031-01-05": pytest.approx(1.01 + 2.68), "2031-01-06": pytest.approx(1000.0)}
