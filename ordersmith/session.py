@@ -16,13 +16,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     set; in local mode, where every executor runs on this machine, a fresh
     folder is made when none is set.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local Spark context (Spark Connect) use the setting alone.
+        context = None
+    path = (context.getCheckpointDir() if context else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         path = tempfile.mkdtemp(prefix="ordersmith-checkpoints-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
