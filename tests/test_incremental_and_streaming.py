@@ -122,3 +122,21 @@ def test_landing_window_matches_utc_days(spark):
     got = sorted(r.received_at for r in df.filter(incremental.landing_window(days)).collect())
     assert got == [dt.datetime(2031, 1, 2, 0, 0, 0), dt.datetime(2031, 1, 3, 12), dt.datetime(2031, 1, 6, 5)]
     assert df.filter(incremental.landing_window([])).count() == 0
+
+
+def test_replayed_micro_batch_leaves_the_same_tables(spark):
+    raw = _made_rows(spark)
+    out = tempfile.mkdtemp(prefix="ordersmith-replay-")
+    first, second = raw.filter(F.col("source_file") != "a.csv"), raw.filter(F.col("source_file") == "a.csv")
+
+    def state():
+        return (rows_of(clean_stream.current_clean_orders(spark, f"{out}/clean")),
+                rows_of(clean_stream.current_daily_revenue(spark, f"{out}/revenue")))
+
+    clean_stream.merge_batch(first, 0, f"{out}/clean", f"{out}/revenue")
+    after_first = state()
+    clean_stream.merge_batch(first, 0, f"{out}/clean", f"{out}/revenue")
+    assert state() == after_first
+    clean_stream.merge_batch(second, 1, f"{out}/clean", f"{out}/revenue")
+    clean_stream.merge_batch(second, 1, f"{out}/clean", f"{out}/revenue")
+    assert state() == (rows_of(clean_orders(raw)), rows_of(daily_revenue(clean_orders(raw))))
