@@ -140,3 +140,19 @@ def test_replayed_micro_batch_leaves_the_same_tables(spark):
     clean_stream.merge_batch(second, 1, f"{out}/clean", f"{out}/revenue")
     clean_stream.merge_batch(second, 1, f"{out}/clean", f"{out}/revenue")
     assert state() == (rows_of(clean_orders(raw)), rows_of(daily_revenue(clean_orders(raw))))
+
+
+def test_day_boundaries_do_not_depend_on_the_session_time_zone(spark):
+    from ordersmith import jobs
+
+    def run():
+        late = rows_of(jobs.late_arrival_days(spark, tables_dir("odd")))
+        days = incremental.landing_days(read_raw_orders(spark, tables_dir("odd")))
+        return late, days
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
