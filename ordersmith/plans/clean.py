@@ -1,9 +1,10 @@
 """Raw order records to clean orders: normalise, validate, keep the first valid
 row per order id.
 
-Validation runs before deduplication, so an invalid record never claims its
-id and a later valid resend survives.  The whole chain is one narrow stage
-plus one shuffle on ``order_id``.
+Validity is decided per row before deduplication: within an id, valid rows
+rank ahead of invalid ones, so an invalid record never claims its id and a
+later valid resend survives.  The whole chain is one narrow stage plus one
+shuffle on ``order_id``.
 """
 
 from __future__ import annotations
