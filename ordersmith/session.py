@@ -47,13 +47,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has task slots.
+    """Spread a scan that would leave most of the cluster idle.
 
     A table stored as one file with one row group is read by a single task,
-    which then also does all the per-row parsing.  When the scan has fewer
-    partitions than ``defaultParallelism`` the input is small relative to the
-    cluster, so a round-robin repartition is cheap and lets every slot work;
-    a large input already has enough splits and is left as it is.
+    which then also does all the per-row parsing.  When the scan fills at
+    most a quarter of ``defaultParallelism`` the input is small relative to
+    the cluster, so a round-robin repartition is cheap and lets every slot
+    work; larger inputs already keep the cluster busy and are left as they
+    are, since spreading them would cost a full shuffle.
     """
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
@@ -61,4 +62,4 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(slots) if splits < slots else df
+    return df.repartition(slots) if splits * 4 <= slots else df

@@ -34,7 +34,7 @@ def test_small_scans_are_spread_and_large_ones_left_alone(spark):
     slots = spark.sparkContext.defaultParallelism
     small = spark.range(10).coalesce(1)
     assert spread_small_input(small).rdd.getNumPartitions() == slots
-    large = spark.range(0, 10, 1, slots + 2)
+    large = spark.range(0, 10, 1, max(1, slots // 2))
     assert spread_small_input(large) is large
 
 
