@@ -6,13 +6,22 @@ The folder holds ``documents.parquet`` and, where a job names them,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.exact_dedup import find_exact_duplicates
+from ordersmith.llm.packing import pack_documents
 from ordersmith.sources.tables import read_table
 
 
+def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """Text of a tokenizer file in ``folder``, which defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the equal text that stays for it and the size of its group."""
     found = find_exact_duplicates(read_table(spark, tables_dir, "documents"))
@@ -23,3 +32,19 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of up to 1024 tokens."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_json(), end_id=0)
+    return packed.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "context",
+        "step_group",
+    )
