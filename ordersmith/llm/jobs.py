@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
 from ordersmith.llm.packing import pack_documents
+from ordersmith.llm.token_files import read_token_files, write_token_files
+from ordersmith.session import scratch_path
 from ordersmith.sources.tables import read_table
 
 
@@ -48,3 +51,30 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "context",
         "step_group",
     )
+
+
+def document_starts(found: DataFrame) -> DataFrame:
+    """Position of each document of token files in the sequence of all ids, with length and checksum."""
+    found = staged(
+        found.select(
+            F.col("id").alias("doc_id"),
+            "file",
+            "file_start",
+            (F.length("ids") / 4).cast("long").alias("n_tokens"),
+            F.crc32("ids").alias("ids_crc32"),
+        ),
+        "token-counts",
+    )
+    files = found.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
+    earlier = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    return found.join(before, "file").select(
+        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32"
+    )
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids to token files and report each document as the files hold it."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_json(), end_id=2)
+    return document_starts(read_token_files(spark, path))
