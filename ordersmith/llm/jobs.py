@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
 from ordersmith.llm.packing import pack_documents
+from ordersmith.llm.simhash import find_near_duplicates
 from ordersmith.llm.token_files import read_token_files, write_token_files
 from ordersmith.session import scratch_path
 from ordersmith.sources.tables import read_table
@@ -78,3 +79,11 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_json(), end_id=2)
     return document_starts(read_token_files(spark, path))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest document of its near-duplicate group."""
+    found = find_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, radius=2)
+    return found.select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
