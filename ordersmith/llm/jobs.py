@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
+from ordersmith.llm.mixing import mix_sources
 from ordersmith.llm.packing import pack_documents
 from ordersmith.llm.simhash import find_near_duplicates
 from ordersmith.llm.token_files import read_token_files, write_token_files
@@ -87,3 +88,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix with sources weighted 1, 2, 3 in turn."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), weights=(1, 2, 3), most_repeats=3.0)
+    return mixed.select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
