@@ -24,24 +24,50 @@ class _Words(dict):
         return number
 
 
+def _edged(word: str) -> bool:
+    """Whether white space begins or ends the word, other than a first line break."""
+    body = word[1:] if word[:1] == "\n" else word
+    return not body or body[0].isspace() or body[-1].isspace()
+
+
 class WordEncoder:
     """Encodes texts to ``uint32`` ids, the same as the tokenizer gives for the whole text.
 
-    ``most_words`` bounds the memory for known words; beyond it the encoder
-    starts afresh, which costs time but changes no result.
+    ``most_words`` bounds the memory for known words; beyond it the encoder forgets
+    those it has met only once, which costs time but changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 600_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 900_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.id_bytes[number] = len(token)  # a byte-level token has one character per byte
         self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.words = _Words()
         self.ids = np.empty(0, np.uint32)
         self.start = np.empty(0, np.int64)
         self.length = np.empty(0, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep words met more than once, at most half of ``most_words``, the most used first."""
+        kept = np.flatnonzero((self.uses > 1) & (self.length > 0))
+        kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[:self.most_words // 2]])
+        known = list(self.words)
+        self.words = _Words((known[k], number) for number, k in enumerate(kept.tolist()))
+        self.ids = self._joined(kept)
+        self.length = self.length[kept]
+        self.start = np.cumsum(self.length) - self.length
+        self.uses = self.uses[kept]
+
+    def _joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of the numbered words, one after the other."""
+        length = self.length[numbers]
+        ends = np.cumsum(length)
+        shift = np.repeat(self.start[numbers] - ends + length, length)
+        return self.ids[shift + np.arange(len(shift))]
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -49,40 +75,38 @@ class WordEncoder:
     def _learn(self) -> None:
         """Fetch the ids of the words numbered since the last call.
 
-        White space at a word's edge belongs to a longer run of white space, which the tokenizer
-        splits by other rules.  Such words get length -1, and their texts are encoded whole.
+        All new words are encoded as one text.  Each id stands for a known number of bytes, which
+        shows where the words begin.  White space at a word's edge belongs to a longer run of white
+        space, which the tokenizer splits by other rules.  Such words get
+        length -1, and their texts are encoded whole.
         """
         new = list(islice(self.words, len(self.start), None))
         if not new:
             return
-        plain = [word if word[:1] == "\n" else f" {word}" for word in new]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        start = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        for k, word in enumerate(new):
-            body = word[word[:1] == "\n":]
-            if not body or body[0].isspace() or body[-1].isspace():
-                length[k] = -1
-        self.start = np.concatenate([self.start, start])
-        self.length = np.concatenate([self.length, length])
+        edged = np.array([_edged(word) for word in new])
+        plain = ["" if odd else word if word[0] == "\n" else f" {word}" for odd, word in zip(edged, new, strict=True)]
+        ids = self._encode_whole("".join(plain))
+        after = np.cumsum(np.fromiter((len(word.encode()) for word in plain), np.int64, len(plain)))
+        ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), after, side="right")
+        starts = np.concatenate([[0], ends[:-1]])
+        self.start = np.concatenate([self.start, len(self.ids) + starts])
+        self.length = np.concatenate([self.length, np.where(edged, -1, ends - starts)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
         if len(self.words) > self.most_words:
-            self._forget()
+            self._forget_rare()
         # Every text is encoded as if after a line break, whose own single id is cut off again.
         split = [f"\n{text}".replace("\n", " \n").split(" ") for text in texts]
         numbers = [np.fromiter(map(self.words.__getitem__, words[1:]), np.int64, len(words) - 1) for words in split]
         self._learn()
+        if numbers:
+            uses = np.bincount(np.concatenate(numbers), minlength=len(self.words))
+            uses[:len(self.uses)] += self.uses
+            self.uses = uses
         for text, number in zip(texts, numbers, strict=True):
-            length = self.length[number]
-            if length.min() < 0:
-                yield self._encode_whole(text)
-                continue
-            ends = np.cumsum(length)
-            shift = np.repeat(self.start[number] - ends + length, length)
-            yield self.ids[shift + np.arange(ends[-1])][1:]
+            yield self._encode_whole(text) if self.length[number].min() < 0 else self._joined(number)[1:]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
