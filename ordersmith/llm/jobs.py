@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
 from ordersmith.llm.mixing import mix_sources
 from ordersmith.llm.packing import pack_documents
+from ordersmith.llm.quality import fit_quality_model, quality_score
 from ordersmith.llm.simhash import find_near_duplicates
 from ordersmith.llm.token_files import read_token_files, write_token_files
 from ordersmith.session import scratch_path
@@ -96,3 +97,18 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def _id_hash(buckets: int) -> Column:
+    """Remainder by which documents are held out from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from two thirds of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    training = read_table(spark, tables_dir, "labels").where(_id_hash(3) != 1)
+    model = fit_quality_model(documents, training, label_col="quality")
+    return documents.select(
+        "doc_id", (_id_hash(3) == 1).alias("held_out"), quality_score(documents, model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
