@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
+from ordersmith.llm.languages import detect_language, fit_language_model
 from ordersmith.llm.mixing import mix_sources
 from ordersmith.llm.packing import pack_documents
 from ordersmith.llm.quality import fit_quality_model, quality_score
@@ -112,3 +113,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select(
         "doc_id", (_id_hash(3) == 1).alias("held_out"), quality_score(documents, model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learnt from four fifths of those with a known language."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = fit_language_model(documents.where(_id_hash(5) != 0))
+    found = documents.select(
+        "doc_id", (_id_hash(5) == 0).alias("held_out"), detect_language(documents, model).alias("found")
+    )
+    return found.select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.mixture"
+    )
