@@ -19,9 +19,19 @@ from ordersmith.llm.packing import pack_documents
 from ordersmith.llm.quality import fit_quality_model, quality_score
 from ordersmith.llm.simhash import find_near_duplicates
 from ordersmith.llm.token_files import read_token_files, write_token_files
+from ordersmith.llm.url_rules import judge_urls
 from ordersmith.session import scratch_path
 from ordersmith.sources.tables import read_table
 
+#: Host, path and verdict of the rules for crawled pages.
+PAGE_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
 
 def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """Text of a tokenizer file in ``folder``, which defaults to the one that TOKENIZER_DIR names."""
@@ -125,3 +135,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.mixture"
     )
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, and the rule that decides."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, tables_dir, "pages"), rules).withColumnRenamed("id", "page_id")
