@@ -20,6 +20,7 @@ from ordersmith.llm.quality import fit_quality_model, quality_score
 from ordersmith.llm.simhash import find_near_duplicates
 from ordersmith.llm.token_files import read_token_files, write_token_files
 from ordersmith.llm.url_rules import judge_urls
+from ordersmith.llm.vector_search import find_most_similar
 from ordersmith.session import scratch_path
 from ordersmith.sources.tables import read_table
 
@@ -141,3 +142,10 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page may be used, and the rule that decides."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, tables_dir, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar vectors of every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = find_most_similar(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024.0)
+    return found.withColumnRenamed("id", "vec_id")
