@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
 from ordersmith.llm.languages import detect_language, fit_language_model
+from ordersmith.llm.licenses import find_licenses, notices
 from ordersmith.llm.mixing import mix_sources
 from ordersmith.llm.packing import pack_documents
 from ordersmith.llm.quality import fit_quality_model, quality_score
@@ -149,3 +150,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     found = find_most_similar(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024.0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with a license notice, and where it is."""
+    return find_licenses(read_table(spark, tables_dir, "documents"), notices(spark)).withColumnRenamed("id", "doc_id")
