@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from ordersmith.functions.text import strip_text
 from ordersmith.rules import PLAIN_NUMBER, UNICODE_WHITESPACE
 
+# Values below the first round to zero at the ten decimals of the finest money type; those from
+# the second on fit no decimal type.
+NO_DECIMAL_LEFT, TOO_LARGE = 1e-11, 1e38
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,7 +37,10 @@ def parse_amount(c, dtype: str = "decimal(18,2)", chars: str = UNICODE_WHITESPAC
     ``12d``, hex, ``1_000``, words, empty) and for values ``dtype`` cannot hold.
     """
     text = amount_text(c, chars)
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(dtype))
+    # Read as a double first: an exponent of many digits would make the exact cast fail or take for ever.
+    size = F.abs(text.try_cast("double"))
+    exact = F.when(size < NO_DECIMAL_LEFT, F.lit(0).cast(dtype)).when(size < TOO_LARGE, text.try_cast(dtype))
+    return F.when(text.rlike(PLAIN_NUMBER), exact)
 
 
 def round_money(c, scale: int = 2, dtype: str = "decimal(18,2)") -> Column:

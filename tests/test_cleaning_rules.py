@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordersmith import functions as fn
 from ordersmith.operators.aggregate import daily_revenue, run_counts
-from ordersmith.operators.audit import label_records, reason_counts
+from ordersmith.operators.audit import quarantine, reason_totals
 from ordersmith.plans.clean import clean_orders, daily_revenue_unrounded
 from ordersmith.rules import DEFAULT_RULES, OrderRules, UNICODE_WHITESPACE
 
@@ -72,7 +72,7 @@ def test_edge_counts_and_summaries(spark, edge_raw):
 
 
 def test_reasons_account_for_every_row(edge_raw):
-    counts = {r.reason: r.rows for r in reason_counts(label_records(edge_raw)).collect()}
+    counts = {r.reason: r.rows for r in reason_totals(edge_raw).collect()}
     assert sum(counts.values()) == 22
     assert counts["kept"] == 8
     assert counts["duplicate_id"] == 2
@@ -82,8 +82,9 @@ def test_reasons_account_for_every_row(edge_raw):
 def test_identical_copies_keep_exactly_one(spark):
     row = ("f.csv", 2, T0, "X1", "C1", "us", "2031-01-01", "5.00", "paid", None)
     raw = spark.createDataFrame([row, row, row], RAW_SCHEMA)
-    counts = {r.reason: r.rows for r in reason_counts(label_records(raw)).collect()}
+    counts = {r.reason: r.rows for r in reason_totals(raw).collect()}
     assert counts["kept"] == 1 and counts["duplicate_id"] == 2
+    assert [tuple(r) for r in quarantine(raw).collect()] == [(*row, "duplicate_id")] * 2
     assert clean_orders(raw).count() == 1
 
 
@@ -222,6 +223,16 @@ def test_no_expression_raises_under_ansi(spark):
     rows = [("f", i, T0, j, j, j, j, j, j, None) for i, j in enumerate(junk)]
     raw = spark.createDataFrame(rows, RAW_SCHEMA)
     clean_orders(raw).collect()
-    label_records(raw).collect()
+    quarantine(raw).collect()
     raw.select(fn.parse_float("amount"), fn.round_float(fn.parse_float("amount"))).collect()
     assert raw.select(F.count("*")).first()[0] == len(junk)
+
+
+@pytest.mark.parametrize(("text", "value"), [
+    ("1e-100000000", "0.00"), ("-1e-700000000", "0.00"), ("1e-2147483649", "0.00"), ("0e99999999999", "0.00"),
+    ("1" + "0" * 400 + "e-398", "100.00"), ("0." + "0" * 400 + "2675e401", "2.68"), ("1e700000000", None), ("1e16", None),
+    ("1" * 5000, None),
+])
+def test_amounts_with_extreme_exponents(spark, text, value):
+    found = spark.createDataFrame([(text,)], "a string").select(fn.parse_amount("a")).first()[0]
+    assert found == (None if value is None else Decimal(value))

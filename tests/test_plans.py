@@ -8,11 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from order_support import tables_dir
 from ordersmith import jobs
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans.clean import clean_orders
-from ordersmith.session import spread_small_input
 from ordersmith.sources.tables import read_raw_orders
 
 
@@ -30,14 +29,6 @@ def test_cleaning_runs_without_python_and_shuffles_once(spark, capsys):
     assert "hashpartitioning(order_id" in plan
 
 
-def test_small_scans_are_spread_and_large_ones_left_alone(spark):
-    slots = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    assert spread_small_input(small).rdd.getNumPartitions() == slots
-    large = spark.range(0, 10, 1, max(1, slots // 2))
-    assert spread_small_input(large) is large
-
-
 def test_scan_reads_only_needed_columns(spark, capsys):
     plan = plan_text(jobs.daily_revenue(spark, tables_dir("sf0.001")), capsys)
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_views, tables_dir
+from order_support import assert_same_rows, duck_views, tables_dir
 from ordersmith import jobs
 from ordersmith.sql import available, reference_sql
 
