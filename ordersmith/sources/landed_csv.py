@@ -1,28 +1,27 @@
 """Landed CSV files held as text, one row per file.
 
-Each file's text is split into records by a small Arrow-batched pandas UDF
-around Python's standard ``csv`` reader (quotes, doubled quotes, commas and
-line breaks inside quotes, LF or CRLF line ends).  Everything after that -
-binding each record to its own file's header by name, checking headers,
-numbering records - is done with Spark built-ins on the exploded records.
-
-Files are independent, so the work spreads over tasks by file; the records
-of one file stay in the task that parsed it until the cleaning shuffles them
-by order id.
+A small Arrow helper around Python's ``csv`` reader splits each file's text into
+records and hands them on in bounded batches.  Everything after that - binding
+each record to its own file's header by name, checking headers, counting
+records - is done with Spark built-ins.
+
+``parse_files`` is the only step that reads the text.  Jobs that need both the
+records and the report on the files stage its result and derive both from it.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import logging
 import re
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordersmith.rules import ORDER_COLUMNS
 
@@ -30,55 +29,72 @@ from ordersmith.rules import ORDER_COLUMNS
 # or not the package is installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BOM = "\ufeff"
-# Stand-in for a carriage return that is not followed by a line feed, which
-# the csv module would otherwise treat as a record end.
-_LONE_CR = "\ue000"
-_LONE_CR_PATTERN = re.compile(r"\r(?!\n)")
+log = logging.getLogger(__name__)
 
-PARSED_FILE = T.StructType([
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
-    T.StructField("has_bom", T.BooleanType()),
-])
+BOM = "\ufeff"
+LONE_CR = re.compile(r"\r(?!\n)")
+#: Records and characters in a batch handed on, whichever is reached first.
+BATCH_RECORDS, BATCH_CHARS = 5_000, 4_000_000
 
 
-def split_records(text: str | None) -> tuple[list[str], list[list[str]], bool]:
-    """Header, data records and byte-order-mark flag of one CSV text.
+def split_records(text: str | None) -> Iterator[list[str]]:
+    """Records of one CSV text, the header first.
 
-    Blank lines are skipped; fields keep all their white space.  A carriage
-    return that does not end a line stays part of its field.
+    A leading byte-order mark is ignored and blank lines are skipped; fields keep all
+    their white space and may have any length.  A carriage return that does not end
+    a line stays part of its field.
     """
-    if text is None:
-        return [], [], False
-    has_bom = text.startswith(BOM)
-    if has_bom:
-        text = text[1:]
-    guard = _LONE_CR not in text and _LONE_CR_PATTERN.search(text) is not None
-    if guard:
-        text = _LONE_CR_PATTERN.sub(_LONE_CR, text)
-    rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    if guard:
-        rows = [[f.replace(_LONE_CR, "\r") for f in r] for r in rows]
-    if not rows:
-        return [], [], has_bom
-    return rows[0], rows[1:], has_bom
-
-
-@F.pandas_udf(PARSED_FILE)
-def parse_csv_text(texts: pd.Series) -> pd.DataFrame:
-    """Vectorised ``split_records`` over a column of file texts."""
-    parts = [split_records(t) for t in texts]
-    return pd.DataFrame({
-        "header": [p[0] for p in parts],
-        "records": [p[1] for p in parts],
-        "has_bom": [p[2] for p in parts],
-    })
-
-
-def parse_files(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add a ``parsed`` struct (header, records, has_bom) to each file row."""
-    return files.withColumn("parsed", parse_csv_text(F.col(content)))
+    text = (text or "").removeprefix(BOM)
+    csv.field_size_limit(sys.maxsize)
+    # The csv module would end a record at a lone carriage return, so a character that the text lacks stands in for it.
+    stand_in = None
+    if LONE_CR.search(text):
+        stand_in = next(c for c in map(chr, range(0xE000, sys.maxunicode)) if c not in text)
+        text = LONE_CR.sub(stand_in, text)
+    for record in csv.reader(io.StringIO(text, newline="")):
+        if record:
+            yield [field.replace(stand_in, "\r") for field in record] if stand_in else record
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Every record of every file: (file_name, landed_at, has_bom, header, record_no, fields).
+
+    ``record_no`` is 0 for the row that stands for the file itself, whose ``fields`` are null, and
+    numbers the data records from 1.  A file without any record has an empty header.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                text = batch.column(2)[at].as_py()
+                records = split_records(text)
+                header = next(records, [])
+                held, size, number = [None], 0, 0
+
+                def flush() -> pa.RecordBatch:
+                    same = pa.array([at] * len(held))
+                    return pa.record_batch([
+                        batch.column(0).take(same), batch.column(1).take(same),
+                        pa.array([(text or "").startswith(BOM)] * len(held)),
+                        pa.array([header] * len(held), pa.list_(pa.string())),
+                        pa.array(range(number - len(held) + 1, number + 1), pa.int64()),
+                        pa.array(held, pa.list_(pa.string())),
+                    ], names=["file_name", "landed_at", "has_bom", "header", "record_no", "fields"])
+
+                for record in records:
+                    if len(held) >= BATCH_RECORDS or size >= BATCH_CHARS:
+                        yield flush()
+                        held, size = [], 0
+                    held.append(record)
+                    size += sum(map(len, record))
+                    number += 1
+                yield flush()
+
+    return files.select("file_name", "landed_at", "content").mapInArrow(
+        parse,
+        "file_name string, landed_at timestamp, has_bom boolean, header array<string>, record_no long, "
+        "fields array<string>",
+    )
 
 
 def missing_columns(header: Column, required=ORDER_COLUMNS) -> Column:
@@ -86,17 +102,15 @@ def missing_columns(header: Column, required=ORDER_COLUMNS) -> Column:
     return F.filter(F.array(*[F.lit(c) for c in required]), lambda c: ~F.array_contains(header, c))
 
 
-def file_report(files: DataFrame, required=ORDER_COLUMNS) -> DataFrame:
+def file_report(parsed: DataFrame, required=ORDER_COLUMNS) -> DataFrame:
     """One row per file: data records, required columns missing from its
     header, whether it is accepted, and whether it starts with a BOM."""
-    parsed = parse_files(files)
-    missing = missing_columns(F.col("parsed.header"), required)
-    return parsed.select(
-        "file_name",
-        F.size("parsed.records").cast("bigint").alias("records"),
-        missing.alias("missing_columns"),
-        (F.size(missing) == 0).alias("accepted"),
-        F.col("parsed.has_bom").alias("has_bom"),
+    files = parsed.groupBy("file_name").agg(
+        F.max("record_no").alias("records"), F.max("has_bom").alias("has_bom"),
+        F.max(F.when(F.col("record_no") == 0, missing_columns(F.col("header"), required))).alias("missing_columns"),
+    )
+    return files.select(
+        "file_name", "records", "missing_columns", (F.size("missing_columns") == 0).alias("accepted"), "has_bom"
     )
 
 
@@ -107,24 +121,17 @@ def bind_field(header: Column, fields: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(fields, idx))
 
 
-def landed_records(files: DataFrame, required=ORDER_COLUMNS, carry=("landed_at",)) -> DataFrame:
+def landed_records(parsed: DataFrame, required=ORDER_COLUMNS) -> DataFrame:
     """Data records of accepted files bound by name to their own header.
 
     One row per record: ``file_name``, ``record_no`` (1-based within the
-    file), the ``carry`` columns of the file, and the required columns as
-    text.  Surplus fields are dropped; missing ones are null.
+    file), ``landed_at`` and the required columns as text.  Surplus fields are
+    dropped; missing ones are null.
     """
-    parsed = parse_files(files)
-    accepted = parsed.filter(F.size(missing_columns(F.col("parsed.header"), required)) == 0)
-    exploded = accepted.select(
-        "file_name", *carry, F.col("parsed.header").alias("_header"),
-        F.posexplode("parsed.records").alias("_pos", "_fields"),
-    )
-    return exploded.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        *carry,
-        *[bind_field(F.col("_header"), F.col("_fields"), c).alias(c) for c in required],
+    accepted = parsed.where((F.col("record_no") > 0) & (F.size(missing_columns(F.col("header"), required)) == 0))
+    return accepted.select(
+        "file_name", "record_no", "landed_at",
+        *[bind_field(F.col("header"), F.col("fields"), c).alias(c) for c in required],
     )
 
 
@@ -137,3 +144,12 @@ def as_raw_orders(records: DataFrame) -> DataFrame:
         F.col("landed_at").alias("received_at"),
         *ORDER_COLUMNS,
     )
+
+
+def report_rejected(parsed: DataFrame, required=ORDER_COLUMNS) -> DataFrame:
+    """The report on the files, after a warning if any of them lacks a required column."""
+    report = file_report(parsed, required)
+    rejected = report.where(~F.col("accepted")).agg(F.count(F.lit(1)), F.min("file_name")).first()
+    if rejected[0]:
+        log.warning("%d landed files lack a required column and are left out, such as %s", *rejected)
+    return report

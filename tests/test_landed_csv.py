@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import tables_dir
+from order_support import tables_dir
 from ordersmith import jobs
 from ordersmith.rules import ORDER_COLUMNS
-from ordersmith.sources.landed_csv import file_report, landed_records, split_records
+from ordersmith.sources.landed_csv import file_report, landed_records, parse_files, split_records
 from ordersmith.sources.tables import read_order_files
 
 FILES_SCHEMA = "file_name string, landed_at timestamp, content string"
@@ -76,13 +76,22 @@ CASES = [
 
 @pytest.mark.parametrize("text", CASES)
 def test_split_records_matches_reference_tokenizer(text):
-    header, records, has_bom = split_records(text)
-    want = tokenize(text)
-    if want:
-        assert [header] + records == want
-    else:
-        assert (header, records) == ([], [])
-    assert has_bom == text.startswith("\ufeff")
+    assert list(split_records(text)) == tokenize(text)
+
+
+def test_long_fields_and_lone_carriage_returns():
+    long = "x" * 1_000_000
+    assert list(split_records(f"a,b\n{long},1\n")) == [["a", "b"], [long, "1"]]
+    unclosed = "a,b\n" + "1,2\n" * 10 + '3,"4\n' + "5,6\n" * 100_000
+    assert list(split_records(unclosed))[-1] == ["3", "4\n" + "5,6\n" * 100_000]
+    assert list(split_records("a,b\n\ue000x\ry,2\n3,4\n")) == [["a", "b"], ["\ue000x\ry", "2"], ["3", "4"]]
+
+
+def test_large_files_are_handed_on_in_batches(spark, monkeypatch):
+    monkeypatch.setattr("ordersmith.sources.landed_csv.BATCH_RECORDS", 7)
+    text = ",".join(ORDER_COLUMNS) + "\n" + "".join(f"{i},C,us,2031-01-01,5,paid\n" for i in range(100))
+    found = landed_records(parse_files(_files(spark, [text]))).collect()
+    assert sorted((r.record_no, r.order_id) for r in found) == [(i + 1, str(i)) for i in range(100)]
 
 
 field_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t1é')), max_size=6)
@@ -95,9 +104,7 @@ def test_written_csv_reads_back(rows, line_end, final):
     buf = io.StringIO()
     csv.writer(buf, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([["x", "y", "z"], *rows])
     text = buf.getvalue() if final else buf.getvalue()[: -len(line_end)]
-    header, records, _ = split_records(text)
-    assert header == ["x", "y", "z"]
-    assert records == rows
+    assert list(split_records(text)) == [["x", "y", "z"], *rows]
 
 
 def _files(spark, texts):
@@ -113,7 +120,7 @@ def test_binding_by_each_files_header(spark):
         "\ufeffamount,status,order_id,customer_id,country,order_date\n8\n9,paid,4,C4,us,2031-01-04,x,y\n",
     ]
     got = {(r.file_name, r.record_no): tuple(r[c] for c in ORDER_COLUMNS)
-           for r in landed_records(_files(spark, texts)).collect()}
+           for r in landed_records(parse_files(_files(spark, texts))).collect()}
     assert got == {
         ("in/f0.csv", 1): ("1", "C1", "us", "2031-01-01", "5", "paid"),
         ("in/f1.csv", 1): ("2", "C2", "uk", "2031-01-02", "6", "shipped"),
@@ -130,7 +137,7 @@ def test_file_report(spark):
         "",
     ]
     got = {r.file_name: (r.records, list(r.missing_columns), r.accepted, r.has_bom)
-           for r in file_report(_files(spark, texts)).collect()}
+           for r in file_report(parse_files(_files(spark, texts))).collect()}
     assert got == {
         "in/f0.csv": (2, [], True, False),
         "in/f1.csv": (1, ["customer_id", "status"], False, False),
@@ -161,7 +168,7 @@ def test_csv_cleaning_equals_table_cleaning_of_the_same_records(spark, scale):
     from ordersmith.plans.clean import clean_orders
     from ordersmith.sources.landed_csv import as_raw_orders
 
-    records = landed_records(read_order_files(spark, tables_dir(scale)))
+    records = landed_records(parse_files(read_order_files(spark, tables_dir(scale))))
     as_raw = as_raw_orders(records)
     assert sorted(map(tuple, jobs.clean_orders_from_csv(spark, tables_dir(scale)).collect())) == \
         sorted(map(tuple, clean_orders(as_raw).collect()))
