@@ -1,21 +1,21 @@
 """Incremental load of the clean table, one landing day (UTC) at a time.
 
-The clean table is Parquet partitioned by ``landing_day``: the landing day
-whose run inserted the row.  A run over landing day ``D``:
+Two Parquet tables are kept, both partitioned by ``landing_day``, the landing day
+whose run added the rows: the clean orders, and the revenue that the day's
+orders add to each order date.  A run over landing day ``D``:
 
 1. cleans the records that landed on ``D`` (first valid record per id in
    input order),
-2. drops ids already present in partitions of days before ``D`` - earlier
-   winners are never overwritten,
-3. replaces partition ``D`` with what is left (dynamic partition overwrite),
-4. recomputes the summary rows of every order date it touched.  The summary
-   is partitioned by order month (it holds one row per day, so a folder per
-   day would be mostly overhead); every month holding a touched date is
-   recomputed from the clean table and replaced.
-
-Rerunning a loaded day recomputes exactly the same partition, so it changes
-nothing.  A run may cover several landing days; because input order starts
-with the landing time, that equals running them one at a time in day order.
+2. drops ids that any other landing day has already added, earlier or later -
+   rows in the table are never overwritten,
+3. replaces partition ``D`` of both tables with what is left (dynamic
+   partition overwrite).
+
+The daily summary is the sum of the second table per order date, so past dates are
+restated without reading any order again.  Rerunning a loaded day computes exactly the same
+partitions, so it changes nothing.  A run may cover several landing days; because
+input order starts with the landing time, that equals running them one
+at a time in day order.
 """
 
 from __future__ import annotations
@@ -27,14 +27,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.operators.aggregate import daily_revenue
 from ordersmith.operators.audit import utc_date
 from ordersmith.plans.clean import clean_orders
-from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
-from ordersmith.session import checkpointed
+from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules, clean_schema
+from ordersmith.session import remove_staged, staged
+from ordersmith.sources.tables import read_or_empty
 
 DAY = "landing_day"
-MONTH = "order_month"
 
 
 def with_landing_day(raw: DataFrame) -> DataFrame:
@@ -67,66 +66,30 @@ def landing_window(days: Sequence[dt.date]):
     return reduce(lambda a, b: a | b, [(ts >= at(a)) & (ts < at(b)) for a, b in spans], F.lit(False))
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def load_landing_days(raw: DataFrame, clean_path: str, summary_path: str,
-                      days: Sequence | None = None, rules: OrderRules = DEFAULT_RULES) -> dict:
+def load_landing_days(raw: DataFrame, clean_path: str, revenue_path: str,
+                      days: Sequence[dt.date] | None = None, rules: OrderRules = DEFAULT_RULES) -> int:
     """Merge the records of landing ``days`` (all days of ``raw`` when None)
-    into the clean table and restate the summary of the touched order dates.
-
-    Returns the number of rows inserted and order dates restated.
+    into the clean table and its revenue; returns the number of rows in the days' partitions.
     """
     spark = raw.sparkSession
-    batch = with_landing_day(raw)
-    if days is not None:
-        batch = batch.filter(landing_window(days) & F.col(DAY).isin(list(days)))
-    # First valid record per id within the run, keeping the landing day of the survivor.
-    firsts = clean_orders(batch, rules, keep=(DAY,))
-    existing = _table_or_none(spark, clean_path)
-    if existing is not None:
-        first_day = min(days) if days else batch.agg(F.min(DAY)).first()[0]
-        if first_day is None:
-            return {"inserted": 0, "dates": 0}
-        # Which of this run's ids were won before: the history is probed with
-        # the run's ids, so when the run is small adaptive execution can
-        # broadcast its ids and the history is scanned without a shuffle;
-        # beyond the broadcast threshold it falls back to a shuffle join.
-        firsts = checkpointed(firsts)
-        earlier = existing.filter(F.col(DAY) < F.lit(first_day)).select("order_id")
-        taken = earlier.join(firsts.select("order_id"), "order_id", "left_semi")
-        firsts = firsts.join(taken, "order_id", "left_anti")
-    # Materialise before writing: the rows to insert must not be recomputed
-    # from a table this step is rewriting.
-    inserts = checkpointed(firsts.select(*ORDER_COLUMNS, DAY))
-    # Range-partition on (day, id) so that each day folder gets few files while
-    # a large day still spreads over several write tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (inserts.repartitionByRange(n, DAY, "order_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(clean_path))
-    # The table after the write is the earlier rows outside the replaced day
-    # folders plus the inserts; build it from those instead of listing the
-    # table again.  The replaced days are few (bounded by the calendar).
-    replaced = [r[0] for r in inserts.select(DAY).distinct().collect()]
-    table = inserts
-    if existing is not None:
-        table = existing.filter(~F.col(DAY).isin(replaced)).select(*ORDER_COLUMNS, DAY).unionByName(inserts)
-    touched = inserts.select(F.trunc("order_date", "month").alias(MONTH)).distinct()
-    table = table.withColumn(MONTH, F.trunc("order_date", "month"))
-    restated = checkpointed(
-        daily_revenue(table.join(touched, MONTH, "left_semi"), rules)
-        .withColumn(MONTH, F.trunc("order_date", "month")))
-    (restated.repartitionByRange(n, MONTH)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(summary_path))
-    return {"inserted": inserts.count(), "dates": restated.count()}
+    days = landing_days(raw) if days is None else list(days)
+    batch = with_landing_day(raw).filter(landing_window(days) & F.col(DAY).isin(days))
+    # Staged, so that a small run is known to be small: its ids are then broadcast
+    # to the history, which is read without a shuffle.
+    firsts, first_folder = staged(clean_orders(batch, rules, keep=(DAY,)), "landing_firsts")
+    others = read_or_empty(spark, clean_path, firsts.schema).where(~F.col(DAY).isin(days))
+    taken = others.join(firsts.select("order_id"), "order_id", "left_semi").select("order_id")
+    # Staged before writing: the rows must not be computed from a table that this step rewrites.
+    inserts, insert_folder = staged(firsts.join(taken, "order_id", "left_anti"), "landing_inserts")
+    revenue = inserts.groupBy(DAY, "order_date").agg(F.sum("amount").cast(rules.total_type).alias("revenue"))
+    # Ranges of (day, id) give each day few files while a large day still spreads over several tasks.
+    for table, keys, path in ((inserts, (DAY, "order_id"), clean_path), (revenue, (DAY, "order_date"), revenue_path)):
+        (table.repartitionByRange(*keys)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path))
+    rows = inserts.count()
+    for folder in (first_folder, insert_folder):
+        remove_staged(spark, folder)
+    return rows
 
 
 def landing_days(raw: DataFrame) -> list:
@@ -135,9 +98,12 @@ def landing_days(raw: DataFrame) -> list:
     return sorted(r[0] for r in with_landing_day(raw).select(DAY).distinct().collect())
 
 
-def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*ORDER_COLUMNS)
+def read_clean_table(spark: SparkSession, clean_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """The clean orders of all loaded days."""
+    return read_or_empty(spark, clean_path, clean_schema(rules)).select(*ORDER_COLUMNS)
 
 
-def read_summary_table(spark: SparkSession, summary_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    return spark.read.parquet(summary_path).select("order_date", F.col("total_revenue").cast(rules.total_type))
+def read_summary_table(spark: SparkSession, revenue_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Revenue per order date over all loaded days."""
+    added = read_or_empty(spark, revenue_path, f"order_date date, revenue {rules.total_type}")
+    return added.groupBy("order_date").agg(F.sum("revenue").cast(rules.total_type).alias("total_revenue"))

@@ -76,3 +76,9 @@ class OrderRules:
 
 
 DEFAULT_RULES = OrderRules()
+
+
+def clean_schema(rules: OrderRules = DEFAULT_RULES) -> str:
+    """Columns and types of clean orders."""
+    types = {"order_date": "date", "amount": rules.money_type}
+    return ", ".join(f"{column} {types.get(column, 'string')}" for column in ORDER_COLUMNS)

@@ -7,6 +7,7 @@ are lazy; Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ordersmith.rules import ORDER_COLUMNS
 
@@ -40,3 +41,16 @@ def read_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_country_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The maintained country alias table."""
     return read_table(spark, tables_dir, "country_aliases")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Parquet table at ``path`` with the given columns; no rows if nothing has been written there yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def read_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order records exported by web shops, not part of the order feed."""
+    return read_table(spark, tables_dir, "shop_orders")

@@ -11,6 +11,10 @@ Each micro-batch is merged into two Parquet tables through ``foreachBatch``:
   winner it displaced is taken off that winner's day.  The current daily
   revenue is the sum of deltas per day.
 
+Every ``COMPACT_EVERY`` batches the winners so far are written once more as a
+snapshot, so a batch reads one snapshot and the few changes since, however long the
+stream has run.
+
 A batch only reads partitions of earlier batches and replaces its own
 partition, so a batch replayed after a failure or restart (Spark replays the
 last uncommitted batch with the same id and input) rewrites identical
@@ -25,58 +29,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersmith.plans.clean import clean_orders
-from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
-from ordersmith.session import checkpointed
+from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules, clean_schema
+from ordersmith.session import remove_staged, staged
+from ordersmith.sources.tables import read_or_empty
 
 BATCH = "batch_id"
+UPTO = "upto_batch"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+#: Batches between two snapshots of the winners.
+COMPACT_EVERY = 50
 
 
-def latest_winners(changes: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """The latest change per order id (one row per id)."""
+def _latest(changes: DataFrame) -> DataFrame:
+    """The latest change per order id."""
     rank = F.row_number().over(Window.partitionBy("order_id").orderBy(F.col(BATCH).desc()))
-    return changes.withColumn("_r", rank).filter(F.col("_r") == 1).drop("_r")
+    return changes.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def _history(spark: SparkSession, clean_path: str, before: int, rules: OrderRules) -> DataFrame:
+    """Changes by batches earlier than ``before``, older ones as their latest snapshot has them."""
+    schema = f"{clean_schema(rules)}, received_at timestamp, source_file string, line_no bigint, {BATCH} bigint"
+    snapshots = read_or_empty(spark, f"{clean_path}/snapshots", f"{schema}, {UPTO} bigint").where(F.col(UPTO) < before)
+    newest = snapshots.agg(F.max(UPTO)).first()[0]
+    newest = -1 if newest is None else newest
+    changes = read_or_empty(spark, f"{clean_path}/changes", schema).where((F.col(BATCH) < before) & (F.col(BATCH) > newest))
+    return snapshots.where(F.col(UPTO) == newest).drop(UPTO).unionByName(changes)
+
+
+def _replace_partition(df: DataFrame, column: str, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, clean_path: str, revenue_path: str,
-                rules: OrderRules = DEFAULT_RULES) -> None:
+                rules: OrderRules = DEFAULT_RULES, compact_every: int = COMPACT_EVERY) -> None:
     """Merge one micro-batch of raw records into the clean and revenue tables."""
     spark = batch.sparkSession
-    order = list(rules.input_order)
-    pos = F.struct(*order)
-    cands = clean_orders(batch, rules, keep=order).withColumn("_pos", pos)
-    changes = _read_or_none(spark, clean_path)
-    if changes is not None:
-        # The batch's candidates feed both the history probe and the merge;
-        # materialise them once.  The probe keeps the history on the left, so
-        # a small batch's ids can be broadcast and the history is not shuffled.
-        cands = checkpointed(cands)
-        earlier = changes.filter(F.col(BATCH) < batch_id)
-        touched = earlier.join(cands.select("order_id"), "order_id", "left_semi")
-        prev = latest_winners(touched, rules).select(
-            "order_id", F.struct(*order).alias("_prev_pos"),
-            F.col("order_date").alias("_prev_date"), F.col("amount").alias("_prev_amount"))
-        cands = cands.join(prev, "order_id", "left")
-    else:
-        cands = cands.select("*", F.lit(None).alias("_prev_pos"), F.lit(None).cast("date").alias("_prev_date"),
-                             F.lit(None).cast(rules.money_type).alias("_prev_amount"))
-    new = checkpointed(cands.filter(F.col("_prev_pos").isNull() | (F.col("_pos") < F.col("_prev_pos"))))
-    (new.select(*ORDER_COLUMNS, *order, F.lit(batch_id).alias(BATCH))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(clean_path))
+    order = ["received_at", "source_file", "line_no"]
+    if batch_id and batch_id % compact_every == 0:
+        winners = _latest(_history(spark, clean_path, batch_id, rules))
+        _replace_partition(winners.withColumn(UPTO, F.lit(batch_id - 1)), UPTO, f"{clean_path}/snapshots")
+    # Staged, so that a small batch is known to be small: its ids are then
+    # broadcast to the history, which is read without a shuffle.
+    firsts, first_folder = staged(clean_orders(batch, rules, keep=order), "stream_firsts")
+    touched = _history(spark, clean_path, batch_id, rules).join(firsts.select("order_id"), "order_id", "left_semi")
+    before = _latest(touched).select(
+        "order_id", F.struct(*order).alias("_place"),
+        F.col("order_date").alias("_date"), F.col("amount").alias("_amount"))
+    new, new_folder = staged(
+        firsts.withColumn("line_no", F.col("line_no").cast("bigint")).join(before, "order_id", "left")
+        .filter(F.col("_place").isNull() | (F.struct(*order) < F.col("_place"))),
+        "stream_changes",
+    )
+    changes = new.select(*ORDER_COLUMNS, *order, F.lit(batch_id).cast("bigint").alias(BATCH))
+    _replace_partition(changes, BATCH, f"{clean_path}/changes")
     added = new.select("order_date", F.col("amount").cast(rules.total_type).alias("delta"))
-    removed = new.filter(F.col("_prev_date").isNotNull()).select(
-        F.col("_prev_date").alias("order_date"), (-F.col("_prev_amount")).cast(rules.total_type).alias("delta"))
+    removed = new.filter(F.col("_date").isNotNull()).select(
+        F.col("_date").alias("order_date"), (-F.col("_amount")).cast(rules.total_type).alias("delta"))
     deltas = added.unionByName(removed).groupBy("order_date").agg(F.sum("delta").cast(rules.total_type).alias("delta"))
-    (deltas.withColumn(BATCH, F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(revenue_path))
+    _replace_partition(deltas.withColumn(BATCH, F.lit(batch_id)), BATCH, revenue_path)
+    for folder in (first_folder, new_folder):
+        remove_staged(spark, folder)
 
 
 def start_clean_stream(stream: DataFrame, clean_path: str, revenue_path: str, checkpoint_location: str,
@@ -98,14 +111,14 @@ def start_clean_stream(stream: DataFrame, clean_path: str, revenue_path: str, ch
 
 def current_clean_orders(spark: SparkSession, clean_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """The clean table as of the last committed batch."""
-    return latest_winners(spark.read.parquet(clean_path), rules).select(*ORDER_COLUMNS)
+    return _latest(_history(spark, clean_path, 1 << 62, rules)).select(*ORDER_COLUMNS)
 
 
 def current_daily_revenue(spark: SparkSession, revenue_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """Revenue per order day as of the last committed batch."""
+    deltas = read_or_empty(spark, revenue_path, f"order_date date, delta {rules.total_type}")
     return (
-        spark.read.parquet(revenue_path).groupBy("order_date")
-        .agg(F.sum("delta").cast(rules.total_type).alias("total_revenue"))
+        deltas.groupBy("order_date").agg(F.sum("delta").cast(rules.total_type).alias("total_revenue"))
         .filter(F.col("total_revenue") != 0)
     )
 

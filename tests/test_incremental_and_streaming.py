@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, tables_dir
+from order_support import rows_of, tables_dir
 from ordersmith.operators.aggregate import daily_revenue
 from ordersmith.plans import incremental
 from ordersmith.plans.clean import clean_orders
@@ -62,6 +62,37 @@ def test_day_by_day_equals_one_run_and_batch_cleaning(spark, sample):
     assert rows_of(incremental.read_summary_table(spark, f"{out}/a/summary")) == summary
 
 
+def test_a_day_loaded_late_changes_no_order(spark):
+    raw, out = _made_rows(spark), tempfile.mkdtemp(prefix="ordersmith-inc-")
+    for day in (2, 1, 3, 1):
+        incremental.load_landing_days(raw, f"{out}/clean", f"{out}/revenue", [dt.date(2031, 5, day)])
+    kept = incremental.read_clean_table(spark, f"{out}/clean")
+    assert sorted((r.order_id, r.customer_id) for r in kept.collect()) == [("X", "C2"), ("Y", "C3"), ("Z", "C3")]
+    assert rows_of(incremental.read_summary_table(spark, f"{out}/revenue")) == rows_of(daily_revenue(kept))
+
+
+def test_nothing_valid_gives_empty_tables(spark):
+    raw, out = _made_rows(spark).withColumn("status", F.lit("pending")), tempfile.mkdtemp(prefix="ordersmith-inc-")
+    for _ in range(2):
+        assert incremental.load_landing_days(raw, f"{out}/clean", f"{out}/revenue") == 0
+        clean_stream.merge_batch(raw, 0, f"{out}/stream", f"{out}/deltas")
+    assert incremental.read_clean_table(spark, f"{out}/clean").collect() == []
+    assert incremental.read_summary_table(spark, f"{out}/revenue").collect() == []
+    assert clean_stream.current_clean_orders(spark, f"{out}/stream").collect() == []
+    assert clean_stream.current_daily_revenue(spark, f"{out}/deltas").collect() == []
+
+
+def test_snapshots_leave_the_result_as_it_is(spark):
+    raw, out = _made_rows(spark), tempfile.mkdtemp(prefix="ordersmith-compact-")
+    for number, name in enumerate(["c.csv", "b.csv", "a.csv", "a.csv", "b.csv"]):
+        for _ in range(2):
+            clean_stream.merge_batch(raw.filter(F.col("source_file") == name), number, f"{out}/clean", f"{out}/revenue",
+                                     compact_every=2)
+    assert sorted(os.listdir(f"{out}/clean/snapshots"))[-2:] == ["upto_batch=1", "upto_batch=3"]
+    assert rows_of(clean_stream.current_clean_orders(spark, f"{out}/clean")) == rows_of(clean_orders(raw))
+    assert rows_of(clean_stream.current_daily_revenue(spark, f"{out}/revenue")) == rows_of(daily_revenue(clean_orders(raw)))
+
+
 def _write_batches(spark, raw, folder, groups, start=0):
     """Land one Parquet file per group in ``folder``, with increasing file
     times so that the stream picks them up in that order."""
