@@ -9,8 +9,6 @@ they read back.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from ordersmith.functions import (
     parsed_shape,
     strip_text,
 )
-from ordersmith.operators import audit, legacy
+from ordersmith.operators import audit, history, legacy, repair
 from ordersmith.operators.aggregate import daily_revenue as revenue_per_day
 from ordersmith.operators.aggregate import revenue_by, run_counts as count_run, value_counts
 from ordersmith.operators.dedupe import dedupe_any, dedupe_first
@@ -36,72 +34,55 @@ from ordersmith.operators.normalize import select_order_columns as select_six
 from ordersmith.operators.normalize import trim_identifiers as trim_ids
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans import clean as plans
-from ordersmith.plans import etl, incremental, legacy_etl
+from ordersmith.plans import etl, legacy_etl
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS
-from ordersmith.session import scratch_path, spread_small_input
+from ordersmith.session import scratch_path, staged
 from ordersmith.sources import landed_csv, sinks
-from ordersmith.sources.tables import read_country_aliases, read_order_files, read_raw_orders, table_path
-from ordersmith.streaming import clean_stream
+from ordersmith.sources.tables import read_country_aliases, read_order_files, read_raw_orders, read_shop_orders
 
 R = DEFAULT_RULES
 RAW_COLUMNS = ("source_file", "line_no", "received_at", *ORDER_COLUMNS, "remarks")
 
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records for jobs that parse every row: a single-split scan is
-    spread over all task slots first."""
-    return spread_small_input(read_raw_orders(spark, tables_dir))
-
-
-def _raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records as scanned, for jobs that filter whole rows cheaply or
-    aggregate before parsing; spreading would only move wide rows."""
-    return read_raw_orders(spark, tables_dir)
-
-
-def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_input(read_order_files(spark, tables_dir))
-
-
 # --- normalisation -----------------------------------------------------------
 
 def normalize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw record with its six order columns normalised; no row dropped."""
-    return normalize(_raw(spark, tables_dir), R).select("source_file", "line_no", *ORDER_COLUMNS)
+    return normalize(read_raw_orders(spark, tables_dir), R).select("source_file", "line_no", *ORDER_COLUMNS)
 
 
 def trim_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw record's order and customer ids with edge white space removed."""
-    return trim_ids(_raw_scan(spark, tables_dir), R).select("source_file", "line_no", "order_id", "customer_id")
+    return trim_ids(read_raw_orders(spark, tables_dir), R).select("source_file", "line_no", "order_id", "customer_id")
 
 
 def select_order_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six raw order columns in fixed order; file, line, time and remarks dropped."""
-    return select_six(_raw_scan(spark, tables_dir))
+    return select_six(read_raw_orders(spark, tables_dir))
 
 
 def normalize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw status spelling, its code, whether it is accepted, and its row count."""
-    spellings = value_counts(_raw_scan(spark, tables_dir), "status", "raw_status")
+    spellings = value_counts(read_raw_orders(spark, tables_dir), "status", "raw_status")
     code = normalize_code("raw_status", R.whitespace)
     return spellings.select("raw_status", code.alias("status"), is_allowed(code, R.statuses).alias("accepted"), "rows")
 
 
 def normalize_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw country spelling with its canonical country by the fixed rules."""
-    spellings = value_counts(_raw_scan(spark, tables_dir), "country", "raw_country")
+    spellings = value_counts(read_raw_orders(spark, tables_dir), "country", "raw_country")
     return spellings.select(
         "raw_country", map_aliases("raw_country", R.aliases, R.blank_country, R.whitespace).alias("country"), "rows")
 
 
 def normalize_country_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw country spelling canonicalised by the maintained alias table."""
-    return canonical_countries(_raw_scan(spark, tables_dir), read_country_aliases(spark, tables_dir), R)
+    return canonical_countries(read_raw_orders(spark, tables_dir), read_country_aliases(spark, tables_dir), R)
 
 
 def parse_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw order-date text with its day and the shape it fitted."""
-    texts = value_counts(_raw_scan(spark, tables_dir), "order_date", "raw_order_date")
+    texts = value_counts(read_raw_orders(spark, tables_dir), "order_date", "raw_order_date")
     return texts.select(
         "raw_order_date",
         parse_first_date("raw_order_date", chars=R.whitespace).alias("order_date"),
@@ -112,7 +93,7 @@ def parse_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_iso_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parsed order day rendered as ``yyyy-MM-dd``, with its raw row count."""
-    days = _raw(spark, tables_dir).select(parse_first_date("order_date", chars=R.whitespace).alias("order_date"))
+    days = read_raw_orders(spark, tables_dir).select(parse_first_date("order_date", chars=R.whitespace).alias("order_date"))
     return (
         days.filter(F.col("order_date").isNotNull())
         .groupBy("order_date").agg(F.count(F.lit(1)).alias("rows"))
@@ -122,13 +103,13 @@ def format_iso_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw amount text with its exact money value, or null."""
-    texts = value_counts(_raw_scan(spark, tables_dir), "amount", "raw_amount")
+    texts = value_counts(read_raw_orders(spark, tables_dir), "amount", "raw_amount")
     return texts.select("raw_amount", fn.parse_amount("raw_amount", R.money_type, R.whitespace).alias("amount"), "rows")
 
 
 def round_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct accepted raw amount: exact value, value in cents, and whether rounding changed it."""
-    texts = _raw_scan(spark, tables_dir).select(F.col("amount").alias("raw_amount")).distinct()
+    texts = read_raw_orders(spark, tables_dir).select(F.col("amount").alias("raw_amount")).distinct()
     cents = fn.parse_amount("raw_amount", R.money_type, R.whitespace)
     exact = fn.parse_amount("raw_amount", R.exact_type, R.whitespace)
     return (
@@ -147,13 +128,13 @@ def _raw_rows(df: DataFrame) -> DataFrame:
 
 def check_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose order id and customer id are both present once trimmed."""
-    raw = _raw_scan(spark, tables_dir)
+    raw = read_raw_orders(spark, tables_dir)
     return _raw_rows(raw.filter(has_text(strip_text("order_id", R.whitespace), strip_text("customer_id", R.whitespace))))
 
 
 def check_parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose order date and amount both parse."""
-    raw = _raw_scan(spark, tables_dir)
+    raw = read_raw_orders(spark, tables_dir)
     ok = (parse_first_date("order_date", chars=R.whitespace).isNotNull()
           & fn.parse_amount("amount", R.money_type, R.whitespace).isNotNull())
     return _raw_rows(raw.filter(ok))
@@ -161,13 +142,13 @@ def check_parsed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positive_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose amount, rounded to cents, is above zero."""
-    raw = _raw_scan(spark, tables_dir)
+    raw = read_raw_orders(spark, tables_dir)
     return _raw_rows(raw.filter(exceeds(fn.parse_amount("amount", R.money_type, R.whitespace), R.min_amount)))
 
 
 def allowed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records whose trimmed, upper-cased status is accepted."""
-    raw = _raw_scan(spark, tables_dir)
+    raw = read_raw_orders(spark, tables_dir)
     return _raw_rows(raw.filter(is_allowed(normalize_code("status", R.whitespace), R.statuses)))
 
 
@@ -175,23 +156,23 @@ def allowed_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised raw records that pass every validity rule, before deduplication."""
-    return plans.valid_orders(_raw(spark, tables_dir), R).select(
+    return plans.valid_orders(read_raw_orders(spark, tables_dir), R).select(
         "source_file", "line_no", "received_at", *ORDER_COLUMNS)
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders: the first valid record per order id in input order."""
-    return plans.clean_orders(_raw(spark, tables_dir), R)
+    return plans.clean_orders(read_raw_orders(spark, tables_dir), R)
 
 
 def dedupe_any_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids that survive keeping any one valid row per order id."""
-    return dedupe_any(plans.valid_orders(_raw(spark, tables_dir), R).select("order_id"), ["order_id"])
+    return dedupe_any(plans.valid_orders(read_raw_orders(spark, tables_dir), R).select("order_id"), ["order_id"])
 
 
 def dedupe_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trimmed order id, the position of its first raw record, with no validation."""
-    raw = _raw(spark, tables_dir).withColumn("order_id", strip_text("order_id", R.whitespace))
+    raw = read_raw_orders(spark, tables_dir).withColumn("order_id", strip_text("order_id", R.whitespace))
     present = raw.filter(has_text("order_id")).select("order_id", *R.input_order)
     return dedupe_first(present, ["order_id"], R.input_order).select(
         "order_id", "source_file", "line_no", "received_at")
@@ -199,52 +180,52 @@ def dedupe_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_orders_in_input_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders numbered by the arrival of their surviving records."""
-    survivors = plans.clean_orders(_raw(spark, tables_dir), R, keep=R.input_order)
+    survivors = plans.clean_orders(read_raw_orders(spark, tables_dir), R, keep=R.input_order)
     return with_position(survivors, list(R.input_order)).select(*ORDER_COLUMNS, "position")
 
 
 def duplicate_order_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids with several valid records and whether those records disagree."""
-    return audit.duplicate_conflicts(normalize(_raw(spark, tables_dir), R), R)
+    return audit.duplicate_conflicts(normalize(read_raw_orders(spark, tables_dir), R), R)
 
 
 # --- revenue -----------------------------------------------------------------
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact clean revenue per order day."""
-    return plans.clean_daily_revenue(_raw(spark, tables_dir), R)
+    return plans.clean_daily_revenue(read_raw_orders(spark, tables_dir), R)
 
 
 def daily_revenue_unrounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per day from unrounded amounts, rounded once per day."""
-    return plans.daily_revenue_unrounded(_raw(spark, tables_dir), R)
+    return plans.daily_revenue_unrounded(read_raw_orders(spark, tables_dir), R)
 
 
 def summary_in_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue in ascending date order with each day's position."""
-    return with_position(plans.clean_daily_revenue(_raw(spark, tables_dir), R), ["order_date"]).select(
+    return with_position(plans.clean_daily_revenue(read_raw_orders(spark, tables_dir), R), ["order_date"]).select(
         "order_date", "total_revenue", "position")
 
 
 def daily_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders and revenue per order day and canonical country."""
-    return revenue_by(plans.clean_orders(_raw(spark, tables_dir), R), ["order_date", "country"], R)
+    return revenue_by(plans.clean_orders(read_raw_orders(spark, tables_dir), R), ["order_date", "country"], R)
 
 
 def daily_revenue_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders and revenue per order day and status."""
-    return revenue_by(plans.clean_orders(_raw(spark, tables_dir), R), ["order_date", "status"], R)
+    return revenue_by(plans.clean_orders(read_raw_orders(spark, tables_dir), R), ["order_date", "status"], R)
 
 
 def unmapped_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries of clean orders that no alias rule produced, with orders and revenue."""
-    return plans.country_revenue_outside_aliases(plans.clean_orders(_raw(spark, tables_dir), R), R)
+    return plans.country_revenue_outside_aliases(plans.clean_orders(read_raw_orders(spark, tables_dir), R), R)
 
 
 def monthly_revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders and exact revenue per calendar month of the order day and
     canonical country; ``order_month`` is the month's first day."""
-    clean = plans.clean_orders(_raw(spark, tables_dir), R)
+    clean = plans.clean_orders(read_raw_orders(spark, tables_dir), R)
     return revenue_by(clean.withColumn("order_month", F.trunc("order_date", "month")),
                       ["order_month", "country"], R)
 
@@ -255,7 +236,7 @@ def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     A two-phase aggregate, so an account that holds a large share of all
     orders is pre-summed in every map task before the shuffle.
     """
-    clean = plans.clean_orders(_raw(spark, tables_dir), R)
+    clean = plans.clean_orders(read_raw_orders(spark, tables_dir), R)
     return clean.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("amount").cast(R.total_type).alias("total_revenue"),
@@ -266,13 +247,13 @@ def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows read, clean orders kept, and summary days."""
-    raw = _raw(spark, tables_dir)
+    raw = read_raw_orders(spark, tables_dir)
     return count_run(raw, plans.clean_orders(raw, R))
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the daily summary ties out to the clean orders."""
-    clean = plans.clean_orders(_raw(spark, tables_dir), R)
+    clean = plans.clean_orders(read_raw_orders(spark, tables_dir), R)
     return audit.reconcile(clean, revenue_per_day(clean, R), R)
 
 
@@ -280,45 +261,51 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows per reason they were dropped or kept."""
-    return audit.reason_totals(_raw(spark, tables_dir), R)
+    return audit.reason_totals(read_raw_orders(spark, tables_dir), R)
 
 
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows read, kept, duplicates and rejected."""
-    return audit.landing_file_totals(_raw(spark, tables_dir), R)
+    return audit.landing_file_totals(read_raw_orders(spark, tables_dir), R)
 
 
 def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order day, clean orders that landed two or more days after it."""
-    survivors = plans.clean_orders(_raw(spark, tables_dir), R, keep=("received_at",))
+    survivors = plans.clean_orders(read_raw_orders(spark, tables_dir), R, keep=("received_at",))
     return audit.late_arrivals(survivors)
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files whose records were loaded more than once."""
-    return audit.redelivered_files(_raw_scan(spark, tables_dir))
+    return audit.redelivered_files(read_raw_orders(spark, tables_dir))
 
 
 # --- landed CSV files ----------------------------------------------------------
 
+def _parsed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of all landed CSV files, parsed once for everything that follows."""
+    return staged(landed_csv.parse_files(read_order_files(spark, tables_dir)), "landed_records")[0]
+
+
 def read_order_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of landed CSV files bound by their own headers, every column as text."""
-    return landed_csv.landed_records(_files(spark, tables_dir)).select(
-        "file_name", "record_no", *ORDER_COLUMNS)
+    """Records of landed CSV files bound by their own headers, every column as text.
+
+    Files that lack a required column are reported in the log.
+    """
+    parsed = _parsed_files(spark, tables_dir)
+    landed_csv.report_rejected(parsed)
+    return landed_csv.landed_records(parsed).select("file_name", "record_no", *ORDER_COLUMNS)
 
 
 def csv_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: data records, missing required columns, acceptance and BOM."""
-    return landed_csv.file_report(_files(spark, tables_dir))
-
-
-def _landed_as_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed_csv.as_raw_orders(landed_csv.landed_records(_files(spark, tables_dir)))
+    return landed_csv.file_report(landed_csv.parse_files(read_order_files(spark, tables_dir)))
 
 
 def clean_orders_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders from landed CSV files, first valid record per id in landing order."""
-    return plans.clean_orders(_landed_as_raw(spark, tables_dir), R)
+    records = landed_csv.landed_records(landed_csv.parse_files(read_order_files(spark, tables_dir)))
+    return plans.clean_orders(landed_csv.as_raw_orders(records), R)
 
 
 # --- written outputs -------------------------------------------------------------
@@ -326,7 +313,7 @@ def clean_orders_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_clean_orders_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders written as CSV with a header, then read back as text."""
     path = scratch_path(spark, "clean_orders_csv")
-    sinks.write_clean_orders(plans.clean_orders(_raw(spark, tables_dir), R), path)
+    sinks.write_clean_orders(plans.clean_orders(read_raw_orders(spark, tables_dir), R), path)
     return sinks.read_csv_text(spark, path).select(*ORDER_COLUMNS)
 
 
@@ -334,7 +321,7 @@ def write_daily_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary written as CSV in date order, read back with each row's
     position in file-name and line order."""
     path = scratch_path(spark, "daily_summary_csv")
-    sinks.write_daily_summary(plans.clean_daily_revenue(_raw(spark, tables_dir), R), path)
+    sinks.write_daily_summary(plans.clean_daily_revenue(read_raw_orders(spark, tables_dir), R), path)
     read = sinks.read_in_file_order(spark, path)
     return with_position(read, ["_file", "_row"]).select("order_date", "total_revenue", "position")
 
@@ -342,38 +329,18 @@ def write_daily_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_etl_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily job: clean all raw orders, write clean orders and the summary, report counts."""
     out = scratch_path(spark, "orders_etl")
-    return etl.run_orders_etl(_raw(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
+    return etl.run_orders_etl(read_raw_orders(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
 
 
 def orders_etl_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily job fed from landed CSV files, with a report of rejected files."""
+    """The daily job fed from landed CSV files, with a report on the files beside its outputs."""
     out = scratch_path(spark, "orders_etl_csv")
-    files = _files(spark, tables_dir)
-    report = landed_csv.file_report(files)
-    report.write.mode("overwrite").parquet(f"{out}/file_report")
-    rejected = spark.read.parquet(f"{out}/file_report").filter(~F.col("accepted")).count()
-    if rejected:
-        logging.getLogger(__name__).warning(
-            "%d landed files lack a required column; see %s/file_report", rejected, out)
-    raw = landed_csv.as_raw_orders(landed_csv.landed_records(files))
+    parsed = _parsed_files(spark, tables_dir)
+    landed_csv.report_rejected(parsed).write.parquet(f"{out}/file_report")
+    raw = landed_csv.as_raw_orders(landed_csv.landed_records(parsed))
     return etl.run_orders_etl(raw, f"{out}/clean_orders", f"{out}/daily_summary", R)
 
 
-def scheduled_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One scheduled run of the daily job: up to two retries five minutes apart,
-    one alert after the last failed attempt."""
-    out = scratch_path(spark, "scheduled_refresh")
-
-    def attempt() -> DataFrame:
-        return etl.run_orders_etl(_raw(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
-
-    return etl.with_retries(attempt, retries=2, delay_seconds=300, alert=_log_alert)
-
-
-def _log_alert(exc: BaseException) -> None:
-    logging.getLogger("ordersmith.alerts").error("daily order refresh failed: %s", exc)
-
-
 # --- earlier versions of the job -------------------------------------------------
 
 def legacy_orders_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,68 +348,78 @@ def legacy_orders_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     input order and its daily totals in date order; returns the clean rows
     read back."""
     out = scratch_path(spark, "legacy_etl")
-    legacy_etl.write_legacy_outputs(_raw(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
+    legacy_etl.write_legacy_outputs(read_raw_orders(spark, tables_dir), f"{out}/clean_orders", f"{out}/daily_summary", R)
     return legacy_etl.read_legacy_clean(spark, f"{out}/clean_orders")
 
 
 def legacy_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals under the original rules: unrounded floats summed, then rounded."""
-    return legacy.legacy_daily_summary(_raw(spark, tables_dir), R)
+    return legacy.legacy_daily_summary(read_raw_orders(spark, tables_dir), R)
 
 
 def legacy_parity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-by-day comparison of the original totals with the current totals."""
-    raw = _raw(spark, tables_dir)
+    raw = read_raw_orders(spark, tables_dir)
     return legacy.legacy_parity(legacy.legacy_daily_summary(raw, R), plans.clean_daily_revenue(raw, R))
 
 
 def modern_orders_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows under the first Spark rewrite's rules, exactly as it behaves."""
-    return legacy.modern_clean_orders(_raw(spark, tables_dir), R)
+    return legacy.modern_clean_orders(read_raw_orders(spark, tables_dir), R)
 
 
-# --- quarantine, incremental and streaming loads -----------------------------------
+# --- records set aside ---------------------------------------------------------------
 
 def rejected_orders_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dropped raw record with its reason, written to a quarantine table."""
-    path = scratch_path(spark, "quarantine")
-    held = audit.quarantine(audit.label_records(_raw(spark, tables_dir), R))
-    held.select("source_file", "line_no", "received_at", "reason", *ORDER_COLUMNS).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def incremental_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean table after merging every landing day in day order: the first
-    half of the landing days in one run, the rest in a second run, then a
-    rerun of the last day, which changes nothing."""
-    out = scratch_path(spark, "incremental")
-    raw = _raw(spark, tables_dir)
-    days = incremental.landing_days(raw)
-    half = len(days) // 2
-    for run in (days[:half], days[half:], days[-1:]):
-        if run:
-            incremental.load_landing_days(raw, f"{out}/clean", f"{out}/summary", run, R)
-    return incremental.read_clean_table(spark, f"{out}/clean")
-
-
-def _run_stream(spark: SparkSession, tables_dir: str) -> str:
-    out = scratch_path(spark, "stream")
-    raw_path = table_path(tables_dir, "raw_orders")
-    schema = spark.read.parquet(raw_path).schema
-    stream = clean_stream.read_raw_stream(spark, tables_dir, schema, file_glob="raw_orders.parquet",
-                                          max_files_per_trigger=1)
-    query = clean_stream.start_clean_stream(stream, f"{out}/clean", f"{out}/revenue", f"{out}/progress", R)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return out
-
-
-def streaming_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean orders maintained by the streaming job after it consumed raw_orders."""
-    return clean_stream.current_clean_orders(spark, f"{_run_stream(spark, tables_dir)}/clean", R)
-
-
-def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily revenue maintained by the streaming job after it consumed raw_orders."""
-    return clean_stream.current_daily_revenue(spark, f"{_run_stream(spark, tables_dir)}/revenue", R)
+    held = audit.quarantine(read_raw_orders(spark, tables_dir), R)
+    return staged(held.select("source_file", "line_no", "received_at", "reason", *ORDER_COLUMNS), "quarantine")[0]
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders recovered from the quarantine by repairing their amounts.
+
+    Writes the clean table with these orders added, its daily summary, and the quarantine without the
+    records that were loaded.
+    """
+    out = scratch_path(spark, "quarantine_replay")
+    raw = read_raw_orders(spark, tables_dir)
+    clean, _ = staged(plans.clean_orders(raw, R), "replay_clean")
+    held, _ = staged(audit.quarantine(raw, R), "replay_quarantine")
+    recovered, _ = staged(repair.recovered_orders(held, clean, R), "replay_recovered")
+    full = clean.unionByName(recovered.select(*ORDER_COLUMNS))
+    sinks.write_clean_orders(full, f"{out}/clean_orders")
+    sinks.write_daily_summary(revenue_per_day(full, R), f"{out}/daily_summary")
+    held.join(recovered.select(*R.input_order), list(R.input_order), "left_anti").write.parquet(f"{out}/quarantine")
+    return recovered.select(*ORDER_COLUMNS)
+
+
+def amount_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw amounts of the order feed and the web shops that a named repair would read."""
+    amounts = read_raw_orders(spark, tables_dir).select("amount")
+    return repair.amount_repairs(amounts.unionByName(read_shop_orders(spark, tables_dir).select("amount")), R)
+
+
+# --- history of orders and totals ------------------------------------------------------
+
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order, with the time from and to which it was the latest."""
+    return history.order_versions(read_raw_orders(spark, tables_dir), R)
+
+
+def no_longer_accepted_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders whose latest record has lost its accepted status, such as later cancellations."""
+    raw = read_raw_orders(spark, tables_dir)
+    return history.no_longer_accepted(raw, plans.clean_orders(raw, R), R)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order day's published revenue grew from one daily run to the next."""
+    clean = plans.clean_orders(read_raw_orders(spark, tables_dir), R, keep=("received_at",))
+    return history.revenue_restatements(clean, R)
+
+
+def migration_order_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders on which the original job and the current rules disagree."""
+    raw = read_raw_orders(spark, tables_dir)
+    return legacy.order_differences(legacy.legacy_clean_orders(raw, R), plans.clean_orders(raw, R))

@@ -7,12 +7,7 @@ the number of distinct valid ids and the kept record's file is the file of
 the id's earliest position.  Map-side pre-aggregation collapses a hot id or
 a large group of copies before any shuffle, and no row is joined back.
 
-``label_records`` gives every raw row its reason, for outputs that need the
-rows themselves (the quarantine).  The kept record of an id is found with an
-aggregate and matched back by an equi-join on the id *and* the full position,
-so neither step gathers all rows of one id, or all copies of one record, into
-a single task.  Rows rejected before deduplication never enter the join, so
-a large share of blank ids cannot skew it either.
+``quarantine`` returns the dropped rows themselves.
 """
 
 from __future__ import annotations
@@ -29,40 +24,6 @@ from ordersmith.session import checkpointed
 NORMALISED = "n_"
 
 
-def label_records(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """Every raw row with its raw columns, the normalised values (``n_<column>``)
-    and ``reason``: the first rule it fails, ``duplicate_id`` for a valid row
-    that is not the first valid row of its id in input order, or ``kept``.
-    Of identical copies of a kept record exactly one is kept.
-    """
-    order = list(rules.input_order)
-    norm = normalized_columns(rules)
-    # Row ids tell identical copies apart; checkpointing fixes them, so the
-    # winner search and the labelling see the same ids even if tasks rerun.
-    checked = checkpointed(raw.select(
-        "*",
-        F.monotonically_increasing_id().alias("_row_id"),
-        *[norm[c].alias(NORMALISED + c) for c in ORDER_COLUMNS],
-    ).withColumn("_base_reason", reject_reason(rules, prefix=NORMALISED)))
-    out_cols = raw.columns + [NORMALISED + c for c in ORDER_COLUMNS]
-
-    invalid = checked.filter(F.col("_base_reason").isNotNull()).select(
-        *out_cols, F.col("_base_reason").alias("reason"))
-    valid = checked.filter(F.col("_base_reason").isNull())
-    key = [NORMALISED + "order_id"] + order + ["_row_id"]
-    winners = (
-        valid.groupBy(NORMALISED + "order_id")
-        .agg(F.min(F.struct(*order, "_row_id")).alias("_w"))
-        .select(NORMALISED + "order_id", *[F.col("_w." + c).alias(c) for c in order + ["_row_id"]],
-                F.lit(True).alias("_is_kept"))
-    )
-    labelled_valid = valid.join(winners, key, "left").select(
-        *out_cols,
-        F.when(F.col("_is_kept"), F.lit(KEPT)).otherwise(F.lit(DUPLICATE)).alias("reason"),
-    )
-    return invalid.unionByName(labelled_valid)
-
-
 def checked_records(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """Raw rows with normalised copies (``n_<column>``), the first rule each
     fails (``_base_reason``, null when valid) and ``_valid_id``: the trimmed
@@ -81,11 +42,6 @@ def _with_all_reasons(counts: DataFrame) -> DataFrame:
         "reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def reason_counts(labelled: DataFrame) -> DataFrame:
-    """Rows per reason of labelled records, one row for each reason including zeros."""
-    return _with_all_reasons(labelled.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
-
-
 def reason_totals(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """Rows per reason computed from counts alone, without labelling rows.
 
@@ -142,9 +98,27 @@ def landing_file_totals(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> Da
     )
 
 
-def quarantine(labelled: DataFrame) -> DataFrame:
-    """Every dropped raw record with its reason and raw columns."""
-    return labelled.filter(F.col("reason") != KEPT)
+def quarantine(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Every raw row that cleaning drops, with its raw columns and ``reason``: the first rule
+    it fails, or ``duplicate_id`` for a valid row that is not the kept one of its id.
+
+    The kept record of an id is the valid one at the earliest input position.  Rows tied there are
+    identical copies, of which all but one are duplicates.  Positions and numbers of copies
+    come from aggregates, and rows are matched to them by id *and* position, so no step gathers all
+    rows of an id.  Rows that fail a rule never enter the join.
+    """
+    order = list(rules.input_order)
+    place = ["_valid_id", *order]
+    checked = checked_records(raw, rules).select(*raw.columns, "_base_reason", "_valid_id")
+    valid = checked.where("_valid_id is not null")
+    copies = valid.groupBy(*place).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = copies.groupBy("_valid_id").agg(F.min(F.struct(*order, "_copies")).alias("_k")).select("_valid_id", "_k.*")
+    later = valid.join(kept, place, "left_anti")
+    repeated = valid.join(kept.where("_copies > 1"), place).dropDuplicates(place)
+    repeated = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))))
+    duplicates = later.select(*raw.columns).unionByName(repeated.select(*raw.columns))
+    return checked.where("_valid_id is null").select(*raw.columns, F.col("_base_reason").alias("reason")).unionByName(
+        duplicates.withColumn("reason", F.lit(DUPLICATE)))
 
 
 def duplicate_conflicts(normalized: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:

@@ -53,23 +53,27 @@ def legacy_kept_rows(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataF
     return first.drop("_valid")
 
 
-def legacy_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES, keep_order: bool = False) -> DataFrame:
-    """Clean rows of the original script: amounts as doubles rounded to cents.
-
-    ``keep_order`` also returns the input-order columns of each kept row.
-    """
-    kept = legacy_kept_rows(raw, rules)
-    extra = list(rules.input_order) if keep_order else []
-    return kept.select(*ORDER_COLUMNS[:4], round_float("raw_amount", rules.scale).alias("amount"), "status", *extra)
+def legacy_rounded_orders(kept: DataFrame) -> DataFrame:
+    """Clean rows of the original script from its kept rows: amounts as doubles rounded to cents."""
+    return kept.select(*ORDER_COLUMNS[:4], round_float("raw_amount").alias("amount"), "status")
 
 
-def legacy_daily_summary(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
-    """The original daily totals: unrounded doubles summed per day, then rounded.
+def legacy_totals(kept: DataFrame) -> DataFrame:
+    """Daily totals from the original script's kept rows: unrounded doubles summed per day, then rounded.
 
     A day with a NaN amount totals NaN; one with an infinite amount, infinity.
     """
-    kept = legacy_kept_rows(raw, rules)
-    return kept.groupBy("order_date").agg(round_float(F.sum("raw_amount"), rules.scale).alias("total_revenue"))
+    return kept.groupBy("order_date").agg(round_float(F.sum("raw_amount")).alias("total_revenue"))
+
+
+def legacy_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Clean rows of the original script."""
+    return legacy_rounded_orders(legacy_kept_rows(raw, rules))
+
+
+def legacy_daily_summary(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """The original daily totals."""
+    return legacy_totals(legacy_kept_rows(raw, rules))
 
 
 def legacy_parity(legacy: DataFrame, current: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -90,6 +94,30 @@ def legacy_parity(legacy: DataFrame, current: DataFrame, tolerance: float = 0.00
     )
 
 
+def order_differences(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """Orders that only one of two clean tables keeps, or that both keep with differing values.
+
+    Amounts agree when the original's double is the one nearest to the exact amount.
+    """
+    old = legacy.select("order_id", F.struct(*ORDER_COLUMNS[1:]).alias("old"))
+    new = current.select("order_id", F.struct(*ORDER_COLUMNS[1:]).alias("new"))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    same = {c: F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ORDER_COLUMNS[1:]}
+    same["order_date"] = F.col("old.order_date").eqNullSafe(iso_date("new.order_date"))
+    same["amount"] = F.col("old.amount").eqNullSafe(F.col("new.amount").cast("double"))
+    names = [F.when(both & ~same[c], F.lit(c)) for c in ("customer_id", "country", "order_date", "amount", "status")]
+    return (
+        old.join(new, "order_id", "full_outer")
+        .select(
+            "order_id",
+            F.when(both, "both").when(F.col("old").isNotNull(), "legacy").otherwise("new").alias("kept_by"),
+            F.array_compact(F.array(*names)).alias("differing"),
+            F.col("old.amount").alias("legacy_amount"), F.col("new.amount").alias("new_amount"),
+        )
+        .where((F.col("kept_by") != "both") | (F.size("differing") > 0))
+    )
+
+
 def modern_clean_orders(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """The first Spark rewrite's clean rows: space-only trimming, strict dates,
     double amounts rounded half up, any row per duplicate id."""

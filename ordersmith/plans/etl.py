@@ -11,7 +11,7 @@ Run shape:
    them; publication stops with an error if they do not tie out.
 3. Both outputs are written with Spark's overwrite mode, which replaces
    whatever an earlier or stopped run left at the paths.  A rerun over the
-   same input therefore leaves the same content.
+   same input therefore leaves the same content.  The staged copy is then deleted.
 """
 
 from __future__ import annotations
@@ -20,15 +20,17 @@ import logging
 import posixpath
 import time
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.operators.aggregate import daily_revenue
 from ordersmith.operators.audit import reconcile
 from ordersmith.plans.clean import clean_orders
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
-from ordersmith.session import scratch_path
+from ordersmith.session import remove_staged, staged
+from ordersmith.sources.csv_files import read_raw_csv
 from ordersmith.sources.sinks import read_csv_text, write_clean_orders, write_daily_summary
 from ordersmith.sources.tables import require_columns
 
@@ -41,42 +43,43 @@ class ReconciliationError(RuntimeError):
     """The daily summary does not tie out to the clean orders."""
 
 
-def _normal(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-            break
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        return scheme + "://" + posixpath.normpath(rest)
-    return posixpath.normpath(path)
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as its file system names it: with scheme and host, absolute, no ``..``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
 
 
-def _overlaps(a: str, b: str) -> bool:
-    a, b = _normal(a), _normal(b)
-    return a == b or a.startswith(b.rstrip("/") + "/") or b.startswith(a.rstrip("/") + "/")
+def input_roots(df: DataFrame) -> list[str]:
+    """The files and folders that ``df`` was told to read, not the files in them."""
+    roots = []
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for k in range(leaves.size()):
+        if leaves.apply(k).getClass().getSimpleName() == "LogicalRelation":
+            relation = leaves.apply(k).relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                paths = relation.location().rootPaths()
+                roots += [paths.apply(n).toString() for n in range(paths.size())]
+    return roots
 
 
-def refuse_overlaps(outputs: Iterable[str], inputs: Iterable[str]) -> None:
+def refuse_overlaps(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[str]) -> None:
     """Fail when an output path overlaps an input or another output, since an
     overwrite deletes the target first."""
-    outputs = list(outputs)
+    def overlap(a: str, b: str) -> bool:
+        a, b = f"{qualified(spark, a).rstrip('/')}/", f"{qualified(spark, b).rstrip('/')}/"
+        return a.startswith(b) or b.startswith(a)
+
+    outputs, inputs = list(outputs), list(inputs)
     for i, out in enumerate(outputs):
         for other in outputs[i + 1:]:
-            if _overlaps(out, other):
+            if overlap(out, other):
                 raise ValueError(f"output paths overlap: {out} and {other}")
         for src in inputs:
-            if _overlaps(out, src):
+            if overlap(out, src):
                 raise ValueError(f"output path {out} overlaps input {src}")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder of this run and read it back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def publish_summary_check(clean: DataFrame, summary: DataFrame, rules: OrderRules = DEFAULT_RULES) -> dict:
     """Reconcile the summary with the clean rows; raise when they do not tie."""
     row = reconcile(clean, summary, rules).first().asDict()
@@ -95,23 +98,35 @@ def run_orders_etl(raw: DataFrame, clean_path: str, summary_path: str,
     cleaned rows (for sources with their own input order).
     """
     require_columns(raw)
-    refuse_overlaps([clean_path, summary_path], raw.inputFiles())
     spark = raw.sparkSession
+    refuse_overlaps(spark, [clean_path, summary_path], input_roots(raw))
     rows_in = raw.count()
-    staged = stage(clean if clean is not None else clean_orders(raw, rules), "orders_etl_clean")
-    summary = daily_revenue(staged, rules)
-    checked = publish_summary_check(staged, summary, rules)
+    snapshot, folder = staged(clean if clean is not None else clean_orders(raw, rules), "orders_etl_clean")
+    summary = daily_revenue(snapshot, rules)
+    checked = publish_summary_check(snapshot, summary, rules)
     if "clean" in steps:
-        write_clean_orders(staged, clean_path)
+        write_clean_orders(snapshot, clean_path)
     if "summary" in steps:
         write_daily_summary(summary, summary_path)
     # Both outputs are written from the staged snapshot, so its row count and
     # the reconciled day count are the written counts.
-    rows_clean, days = staged.count(), checked["summary_days"]
+    rows_clean, days = snapshot.count(), checked["summary_days"]
+    remove_staged(spark, folder)
     log.info("orders job: %d rows in, %d clean, %d days", rows_in, rows_clean, days)
     return spark.createDataFrame([(rows_in, rows_clean, days)], COUNTS_SCHEMA)
 
 
+def run_csv_folder_etl(spark: SparkSession, folder: str, clean_path: str, summary_path: str,
+                       rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Full refresh from a folder of CSV files with headers.
+
+    Input order is that of the files by path, then of the records in each.  Fields may hold
+    line breaks, so each file is read by one task.
+    """
+    raw = read_raw_csv(spark, folder, multiline=True, order_column="seq")
+    return run_orders_etl(raw, clean_path, summary_path, replace(rules, input_order=("seq",)))
+
+
 def read_clean_output(spark, clean_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """The written clean table, typed again (date and money)."""
     return read_csv_text(spark, clean_path).select(

@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.operators.legacy import legacy_clean_orders, legacy_daily_summary
+from ordersmith.operators.legacy import legacy_kept_rows, legacy_rounded_orders, legacy_totals
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
+from ordersmith.session import remove_staged, staged
 from ordersmith.sources.sinks import read_csv_text, write_csv
 
 
 def write_legacy_outputs(raw: DataFrame, clean_path: str, summary_path: str,
                          rules: OrderRules = DEFAULT_RULES) -> None:
     """Write the original job's clean rows (input order) and daily totals (date order)."""
-    clean = legacy_clean_orders(raw, rules, keep_order=True)
-    write_csv(clean.orderBy(*rules.input_order).select(*ORDER_COLUMNS), clean_path)
-    write_csv(legacy_daily_summary(raw, rules).orderBy("order_date"), summary_path)
+    kept, folder = staged(legacy_kept_rows(raw, rules), "legacy_kept")
+    write_csv(legacy_rounded_orders(kept.orderBy(*rules.input_order)), clean_path)
+    write_csv(legacy_totals(kept).orderBy("order_date"), summary_path)
+    remove_staged(raw.sparkSession, folder)
 
 
 def read_legacy_clean(spark: SparkSession, clean_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: where jobs keep intermediate files, and checked broadcasts."""
+"""Session helpers: where jobs keep intermediate files."""
 
 from __future__ import annotations
 
@@ -46,20 +46,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most of the cluster idle.
+def staged(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet to a fresh folder of this run; the rows read back and the folder.
 
-    A table stored as one file with one row group is read by a single task,
-    which then also does all the per-row parsing.  When the scan fills at
-    most a quarter of ``defaultParallelism`` the input is small relative to
-    the cluster, so a round-robin repartition is cheap and lets every slot
-    work; larger inputs already keep the cluster busy and are left as they
-    are, since spreading them would cost a full shuffle.
+    Unlike a checkpoint, the copy is columnar and its size is known, so joins with a small
+    one are planned as such.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(slots) if splits * 4 <= slots else df
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``staged`` has made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

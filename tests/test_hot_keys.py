@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ordersmith.operators.audit import label_records, landing_file_totals, reason_counts, reason_totals
+from ordersmith.operators.audit import landing_file_totals, quarantine, reason_totals
 from ordersmith.plans.clean import clean_orders
 
 RAW_SCHEMA = ("source_file string, line_no int, received_at timestamp, order_id string, customer_id string, "
@@ -37,10 +37,10 @@ def test_clean_orders_under_hot_keys(hot):
     assert len(got) == 2 + len({f"N{i % 250}" for i in range(300) if i % 4})
 
 
-def test_reason_counts_agree_between_labelling_and_aggregates(hot):
-    by_labels = {r.reason: r.rows for r in reason_counts(label_records(hot)).collect()}
+def test_quarantine_holds_every_row_that_is_not_kept(hot):
     by_totals = {r.reason: r.rows for r in reason_totals(hot).collect()}
-    assert by_labels == by_totals
+    held = Counter(r.reason for r in quarantine(hot).collect())
+    assert held == {reason: n for reason, n in by_totals.items() if n and reason != "kept"}
     assert sum(by_totals.values()) == 3000
     assert by_totals["missing_order_id"] == 900
     assert by_totals["kept"] == clean_orders(hot).count()
@@ -52,6 +52,5 @@ def test_file_report_under_hot_keys(hot):
     assert got["copies.csv"] == (900, 1, 899, 0)
     assert got["lines.csv"] == (900, 1, 719, 180)
     assert got["blank.csv"] == (900, 0, 0, 900)
-    labelled = Counter((r.source_file, r.reason) for r in label_records(hot).collect())
-    for f, (rows, kept, dups, rejected) in got.items():
-        assert labelled[(f, "kept")] == kept and labelled[(f, "duplicate_id")] == dups
+    held = Counter((r.source_file, r.reason) for r in quarantine(hot).collect())
+    assert all(held[f, "duplicate_id"] == duplicates for f, (_, _, duplicates, _) in got.items())

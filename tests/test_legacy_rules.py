@@ -1,5 +1,4 @@
-"""The original row-at-a-time rules, checked against a plain Python loop over
-the same rows."""
+"""The two earlier versions of the job on made-up records with known results."""
 
 from __future__ import annotations
 
@@ -7,161 +6,120 @@ import csv
 import datetime as dt
 import math
 import os
-from decimal import Decimal
 
 import pytest
 
-from conftest import tables_dir
-from ordersmith import jobs
-from ordersmith.rules import DEFAULT_COUNTRY_ALIASES
+from order_support import tables_dir
+from ordersmith.operators import legacy
+from ordersmith.plans import legacy_etl
+from ordersmith.plans.clean import clean_daily_revenue, clean_orders
 from ordersmith.sources.tables import read_raw_orders
 
-SHAPES = (("-", "YMD"), ("/", "MDY"), ("/", "YMD"), ("-", "DMY"))
-
-
-def _day(text):
-    if text is None:
-        return None
-    t = text.strip()
-    for sep, order in SHAPES:
-        parts = t.split(sep)
-        if len(parts) != 3 or not all(p.isascii() and p.isdigit() for p in parts):
-            continue
-        widths = {"Y": (4, 4), "M": (1, 2), "D": (1, 2)}
-        if not all(widths[k][0] <= len(p) <= widths[k][1] for k, p in zip(order, parts)):
-            continue
-        y, m, d = (int(parts[order.index(k)]) for k in "YMD")
-        try:
-            return dt.date(y, m, d).isoformat()
-        except ValueError:
-            return None
-    return None
-
-
-def _float(text):
-    try:
-        return float((text or "").replace(",", ""))
-    except ValueError:
-        return None
-
-
-def _country(value):
-    if not value:
-        return "UNKNOWN"
-    key = value.strip().lower()
-    return DEFAULT_COUNTRY_ALIASES.get(key, key.upper() if key else "")
-
-
-def legacy_loop(rows):
-    seen, kept, totals = set(), {}, {}
-    for r in sorted(rows, key=lambda r: (r.received_at, r.source_file, r.line_no)):
-        oid, cid = (r.order_id or "").strip(), (r.customer_id or "").strip()
-        day, amount, status = _day(r.order_date), _float(r.amount), (r.status or "").strip().upper()
-        if not oid or not cid or day is None or amount is None or amount <= 0:
-            continue
-        if status not in ("PAID", "SHIPPED") or oid in seen:
-            continue
-        seen.add(oid)
-        kept[oid] = (cid, _country(r.country), day, round(amount, 2), status)
-        totals[day] = totals.get(day, 0.0) + amount
-    return kept, {d: round(v, 2) for d, v in totals.items()}
-
-
-def _same_float(a, b):
-    if isinstance(a, float) and math.isnan(a):
-        return isinstance(b, float) and math.isnan(b)
-    return a == b
-
-
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_legacy_rows_and_totals_match_plain_loop(spark, scale):
-    raw = read_raw_orders(spark, tables_dir(scale)).collect()
-    kept, totals = legacy_loop(raw)
-    got = {r.order_id: (r.customer_id, r.country, r.order_date, r.amount, r.status)
-           for r in jobs.legacy_orders_etl(spark, tables_dir(scale)).collect()}
-    assert set(got) == set(kept)
-    for oid, row in kept.items():
-        assert got[oid][:3] == row[:3] and got[oid][4] == row[4], oid
-        assert _same_float(got[oid][3], row[3]), (oid, got[oid][3], row[3])
-    summary = {r.order_date: r.total_revenue for r in jobs.legacy_daily_summary(spark, tables_dir(scale)).collect()}
-    assert set(summary) == set(totals)
-    for day, total in totals.items():
-        if math.isnan(total) or math.isinf(total):
-            assert _same_float(summary[day], total), day
-        else:
-            # Double sums depend on summation order: allow the last bits to differ.
-            assert abs(summary[day] - total) <= max(0.011, abs(total) * 1e-12), (day, summary[day], total)
-
-
-def test_parity_flags_only_days_that_differ(spark):
-    rows = jobs.legacy_parity_daily(spark, tables_dir("odd")).collect()
-    for r in rows:
-        if r.legacy_revenue is None or r.total_revenue is None:
-            assert r.differs
-        elif math.isnan(r.legacy_revenue) or math.isinf(r.legacy_revenue):
-            assert r.differs
-        else:
-            assert r.differs == (abs(Decimal(repr(r.legacy_revenue)) - r.total_revenue) >= Decimal("0.005"))
-
-
 RAW_SCHEMA = ("source_file string, line_no int, received_at timestamp, order_id string, customer_id string, "
               "country string, order_date string, amount string, status string, remarks string")
-
-
-def test_first_rewrite_behaves_as_written(spark):
-    t0 = dt.datetime(2031, 1, 1)
-    rows = [
-        ("f", 2, t0, "1", "C1", " us ", "2031-01-05", "1,234.5", " paid ", None),
-        ("f", 3, t0, "2", "C1", "us", "2031-1-5", "5", "paid", None),
-        ("f", 4, t0, "3", "C1", "us", "2031-01-05", "5", "\tpaid", None),
-        ("f", 5, t0, "4", "C1", "\tgh", "01/05/2031", "2.675", "shipped", None),
-        ("f", 6, t0, "5", "C1", "uk", " 2031-01-05", "5", "paid", None),
-        ("f", 7, t0, "6", "C1", "  ", "05-01-2031", "12d", "paid", None),
-        ("f", 8, t0, "7", "C1", "  ", "2031/01/05", "7", "PAID", None),
-    ]
-    got = {r.order_id: tuple(r)[1:] for r in jobs_modern(spark, rows).collect()}
+T0 = dt.datetime(2031, 1, 1)
+
+
+def records(spark, rows):
+    """Records in input order from (order id, customer, country, date, amount, status)."""
+    return spark.createDataFrame([("f", n, T0, *row, None) for n, row in enumerate(rows, 2)], RAW_SCHEMA)
+
+
+ORIGINAL = [
+    ("\t1 ", " C1", " us ", "2031-1-5", "1,234.5", " paid "),
+    ("1", "C2", "uk", "2031-01-06", "7", "paid"),
+    ("2", "C1", "", "01/05/2031", "2.675", "shipped"),
+    ("3", "C1", "   ", "2031/01/05", "1_000", "PAID"),
+    ("4", "C1", "u.s.", "05-01-2031", " NaN", "paid"),
+    ("5", "C1", "Ghana", "2031-01-07", "Infinity", "paid"),
+    ("6", "C1", "gh", "2031-01-07", "0.001", "paid"),
+    ("7", "C1", "gh", "2031-01-07", "0x10", "paid"),
+    ("8", "C1", "gh", "2031-01-07", "12d", "paid"),
+    ("9", "C1", "gh", "2031-01-07", "-5", "paid"),
+    ("10", "C1", "gh", "2031-02-30", "5", "paid"),
+    ("11", "C1", "gh", "2031-01-08", "bad", "paid"),
+    ("11", "C3", None, "2031-01-08", "0.125", "paid"),
+    ("12", None, "gh", "2031-01-08", "5", "paid"),
+    (None, "C1", "gh", "2031-01-08", "5", "paid"),
+    ("13", "C1", "gh", "2031-01-08", "5", "pending"),
+    ("14", "C1", "gh", "2031-01-08", "1.5e1", "Shipped"),
+]
+KEPT = {
+    "1": ("C1", "USA", "2031-01-05", 1234.5, "PAID"),
+    "2": ("C1", "UNKNOWN", "2031-01-05", 2.67, "SHIPPED"),
+    "3": ("C1", "", "2031-01-05", 1000.0, "PAID"),
+    "4": ("C1", "U.S.", "2031-01-05", "nan", "PAID"),
+    "5": ("C1", "GHANA", "2031-01-07", math.inf, "PAID"),
+    "6": ("C1", "GHANA", "2031-01-07", 0.0, "PAID"),
+    "11": ("C3", "UNKNOWN", "2031-01-08", 0.12, "PAID"),
+    "14": ("C1", "GHANA", "2031-01-08", 15.0, "SHIPPED"),
+}
+
+
+def test_original_rules(spark):
+    raw = records(spark, ORIGINAL)
+    got = {r.order_id: tuple("nan" if v != v else v for v in r[1:]) for r in legacy.legacy_clean_orders(raw).collect()}
+    assert got == KEPT
+    totals = {r.order_date: r.total_revenue for r in legacy.legacy_daily_summary(raw).collect()}
+    assert math.isnan(totals.pop("2031-01-05"))
+    assert totals == {"2031-01-07": math.inf, "2031-01-08": pytest.approx(15.12)}
+
+
+def test_days_that_differ_are_flagged(spark):
+    raw = records(spark, ORIGINAL)
+    rows = legacy.legacy_parity(legacy.legacy_daily_summary(raw), clean_daily_revenue(raw)).collect()
+    assert {str(r.order_date): r.differs for r in rows} == {"2031-01-05": True, "2031-01-07": True, "2031-01-08": True}
+    same = records(spark, ORIGINAL[:1])
+    rows = legacy.legacy_parity(legacy.legacy_daily_summary(same), clean_daily_revenue(same)).collect()
+    assert [(r.legacy_revenue, str(r.total_revenue), r.differs) for r in rows] == [(1234.5, "1234.50", False)]
+
+
+def test_orders_that_differ_are_explained(spark):
+    raw = records(spark, [*ORIGINAL, ("15", "C5", "us", "2031-01-09", "1e-3", "paid"), ("15", "C6", "uk", "2031-01-10", "8", "paid")])
+    rows = legacy.order_differences(legacy.legacy_clean_orders(raw), clean_orders(raw)).collect()
+    got = {r.order_id: (r.kept_by, r.differing, str(r.legacy_amount), str(r.new_amount)) for r in rows}
     assert got == {
-        "1": ("C1", "USA", "2031-01-05", 1234.5, "PAID"),
-        "4": ("C1", "\tGH", "2031-01-05", 2.68, "SHIPPED"),
-        "6": ("C1", "UNKNOWN", "2031-01-05", 12.0, "PAID"),
-        "7": ("C1", "UNKNOWN", "2031-01-05", 7.0, "PAID"),
+        "2": ("both", ["amount"], "2.67", "2.68"),
+        "3": ("legacy", [], "1000.0", "None"),
+        "4": ("legacy", [], "nan", "None"),
+        "5": ("legacy", [], "inf", "None"),
+        "6": ("legacy", [], "0.0", "None"),
+        "11": ("both", ["amount"], "0.12", "0.13"),
+        "15": ("both", ["customer_id", "country", "order_date", "amount"], "0.0", "8.00"),
     }
 
 
-def jobs_modern(spark, rows):
-    from ordersmith.operators.legacy import modern_clean_orders
-
-    return modern_clean_orders(spark.createDataFrame(rows, RAW_SCHEMA))
-
-
-def test_legacy_outputs_are_written_in_input_and_date_order(spark, tmp_path):
-    from ordersmith.operators.legacy import legacy_clean_orders
-    from ordersmith.plans import legacy_etl
-
+def test_outputs_are_written_in_input_and_date_order(spark, tmp_path):
     raw = read_raw_orders(spark, tables_dir("odd"))
     clean_path, summary_path = str(tmp_path / "clean"), str(tmp_path / "summary")
     legacy_etl.write_legacy_outputs(raw, clean_path, summary_path)
-    want = [r.order_id for r in sorted(legacy_clean_orders(raw, keep_order=True).collect(),
-                                       key=lambda r: (r.received_at, r.source_file, r.line_no))]
+    kept = legacy.legacy_kept_rows(raw).orderBy("received_at", "source_file", "line_no")
     ids, dates = [], []
-    for folder, sink in ((clean_path, ids), (summary_path, dates)):
+    for folder, found in ((clean_path, ids), (summary_path, dates)):
         for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
-            with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
-                sink += [row[0] for row in list(csv.reader(fh))[1:]]
-    assert ids == want
-    assert dates == sorted(dates)
-    back = {r.order_id: r.amount for r in legacy_etl.read_legacy_clean(spark, clean_path).collect()}
-    direct = {r.order_id: r.amount for r in legacy_clean_orders(raw).collect()}
-    assert back.keys() == direct.keys()
-    assert all(_same_float(back[k], direct[k]) for k in direct)
-
-
-def test_first_rewrite_daily_totals(spark):
-    from ordersmith.operators.legacy import modern_daily_summary
-
-    t0 = dt.datetime(2031, 1, 1)
-    rows = [("f", i + 2, t0, f"O{i}", "C1", "us", day, amount, "paid", None)
-            for i, (day, amount) in enumerate([("2031-01-05", "1.005"), ("2031-01-05", "2.675"),
-                                                ("2031-01-06", "1,000"), ("2031-01-06", "0.004")])]
-    got = {r.order_date: r.total_revenue for r in modern_daily_summary(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
-    assert got == {"2031-01-05": pytest.approx(1.01 + 2.68), "2031-01-06": pytest.approx(1000.0)}
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as file:
+                found += [row[0] for row in list(csv.reader(file))[1:]]
+    assert ids == [r.order_id for r in kept.collect()]
+    assert dates == sorted(dates) and dates
+    back = {r.order_id: str(r.amount) for r in legacy_etl.read_legacy_clean(spark, clean_path).collect()}
+    assert back == {r.order_id: str(r.amount) for r in legacy.legacy_clean_orders(raw).collect()}
+
+
+def test_first_rewrite_behaves_as_written(spark):
+    raw = records(spark, [
+        ("1", "C1", " us ", "2031-01-05", "1,234.5", " paid "),
+        ("2", "C1", "us", "2031-1-5", "5", "paid"),
+        ("3", "C1", "us", "2031-01-05", "5", "\tpaid"),
+        ("4", "C1", "\tgh", "01/05/2031", "2.675", "shipped"),
+        ("5", "C1", "uk", " 2031-01-05", "5", "paid"),
+        ("6", "C1", "  ", "05-01-2031", "12d", "paid"),
+        ("7", "C1", "  ", "2031/01/05", "7", "PAID"),
+    ])
+    assert {r.order_id: tuple(r)[1:] for r in legacy.modern_clean_orders(raw).collect()} == {
+        "1": ("C1", "USA", "2031-01-05", 1234.5, "PAID"),
+        "4": ("C1", "\tGH", "2031-01-05", 2.68, "SHIPPED"),
+        "6": ("C1", "UNKNOWN", "2031-01-05", 12.0, "PAID"),
+        "7": ("C1", "UNKNOWN", "2031-01-05", 7.0, "PAID"),
+    }
+    totals = {r.order_date: r.total_revenue for r in legacy.modern_daily_summary(raw).collect()}
+    assert totals == {"2031-01-05": pytest.approx(1234.5 + 2.68 + 12 + 7)}
