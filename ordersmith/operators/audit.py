@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordersmith.operators.normalize import normalized_columns
 from ordersmith.operators.validate import ALL_REASONS, DUPLICATE, KEPT, is_valid, reject_reason
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
-from ordersmith.session import checkpointed
+from ordersmith.session import staged
 
 # Prefix of the normalised copies of the order columns kept beside the raw text.
 NORMALISED = "n_"
@@ -72,13 +72,12 @@ def landing_file_totals(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> Da
     checked = checked_records(raw, rules)
     order = list(rules.input_order)
     # One row per file and valid id (copies and repeats collapsed), shared by
-    # both branches below; checkpointing it means the input is scanned and
-    # parsed once.
-    per_file_id = checkpointed(checked.groupBy("source_file", "_valid_id").agg(
+    # both branches below; staging it means the input is scanned and parsed once.
+    per_file_id, _ = staged(checked.groupBy("source_file", "_valid_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("received_at").alias("_received_at"),
         F.min(F.struct(*order)).alias("_first"),
-    ))
+    ), "file_ids")
     winners = (
         per_file_id.filter(F.col("_valid_id").isNotNull())
         .groupBy("_valid_id").agg(F.min("_first").alias("_w"))
