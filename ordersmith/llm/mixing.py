@@ -217,11 +217,12 @@ def take_mix(
 ) -> DataFrame:
     """The mix itself: rows of ``df`` with all columns, each as often as ``mix_sources`` decides."""
     plans = _plans(_sized(df, id_col, source_col, text_col, seed), weights, most_repeats)
-    of, plan, copy = (fresh_name(df, name) for name in ("of", "plan", "copy"))
+    of, plan, key, size, copy = (fresh_name(df, name) for name in ("of", "plan", "key", "size", "copy"))
     plans = plans.select(F.col("source").alias(of), F.col("plan").alias(plan))
-    copies = _copies(_document_key(df[id_col], df[text_col], seed), count_words(df[text_col]), F.col(plan))
+    # Columns of their own, so that the text is hashed and its words are counted once.
+    measured = df.withColumns({key: _document_key(df[id_col], df[text_col], seed), size: count_words(df[text_col])})
     return (
-        df.join(plans, df[source_col].eqNullSafe(F.col(of)))
-        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-        .select(*(df[c] for c in df.columns))
+        measured.join(plans, measured[source_col].eqNullSafe(F.col(of)))
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(F.col(key), F.col(size), F.col(plan)))))
+        .select(*df.columns)
     )
