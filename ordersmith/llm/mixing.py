@@ -153,15 +153,24 @@ def plan_mix(sized: DataFrame, sources: DataFrame, rounds: int = 4) -> DataFrame
     )
     for _ in range(rounds):
         state = _draw(ranked, state)
-    state = state.select(F.col("of").alias("source"), "limits")
+    # A document somewhat longer than the room that is left may still come closer to the target.
+    state = state.withColumnRenamed("of", "source")
+    distance = F.abs(F.col("size") - F.col("room"))
+    closest = (
+        ranked.join(state, F.col("of").eqNullSafe(F.col("source")))
+        .where((distance < F.col("room")) & ~_drawn(F.col("rank"), F.col("key"), F.col("size"), F.col("limits")))
+        .groupBy("of").agg(F.min(F.struct(distance, "key"))["key"].alias("extra")).withColumnRenamed("of", "added")
+    )
+    state = state.join(closest, F.col("source").eqNullSafe(F.col("added")), "left").select("source", "limits", "extra")
     return plans.join(state, F.col("of").eqNullSafe(F.col("source"))).select(
-        "source", F.struct("plan.*", "limits").alias("plan")
+        "source", F.struct("plan.*", "limits", "extra").alias("plan")
     )
 
 
 def _copies(key: Column, size: Column, plan: Column) -> Column:
     """How often the mix takes a document."""
-    once_more = (plan["part"] > 0) & _drawn(_rank(key, size, plan), key, size, plan["limits"])
+    drawn = _drawn(_rank(key, size, plan), key, size, plan["limits"])
+    once_more = (plan["part"] > 0) & (drawn | key.eqNullSafe(plan["extra"]))
     return (plan["whole"] + F.coalesce(once_more, F.lit(False)).cast("int")).cast("int")
 
 

@@ -65,6 +65,14 @@ def test_mix_meets_its_targets(spark, seed, sources):
     assert Counter(r.doc_id for r in mixed.collect()) == copies
 
 
+def test_a_document_over_the_room_is_taken_if_that_is_closer(spark):
+    rows = [(i, "w " * 100, "a") for i in range(10)] + [(20, "w " * 1580, "b")]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 1)).collect()
+    assert {round(r.target) for r in found} == {1290}
+    assert sum(r.size * r.copies for r in found if r.source == "a") == 1300
+    assert sum(r.size * r.copies for r in found if r.source == "b") == 1580
+
+
 def test_longer_documents_are_repeated_less_often(spark):
     rows = [(i, "w " * (10 if i % 2 else 90), "a") for i in range(4000)] + [(9999, "w " * 200_000, "b")]
     found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3)).collect()
