@@ -108,10 +108,10 @@ def find_most_similar(
     (query_id, rank, id, score) per result, ranks from 1, equal scores by smaller id; a vector is
     no result for the query of the same id.  Null, empty and non-finite vectors and null ids take no part.
     All vectors need the same number of dimensions, and sums of products must stay below 2^53; the
-    search fails otherwise.  A repeated row is a result as often as it occurs.
+    search fails otherwise.  A repeated row is a result as often as it occurs, but asks only once.
     """
     spark = df.sparkSession
-    wanted = staged(_usable(queries, id_col, vector_col), "queries")
+    wanted = staged(_usable(queries, id_col, vector_col).distinct(), "queries")
     chunks = max(1, -(-wanted.count() // CHUNK))
     # Ranges of a hash, each with about CHUNK queries.
     numbered = wanted.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))

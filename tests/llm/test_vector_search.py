@@ -41,6 +41,7 @@ def test_same_results_as_all_pairs(spark, monkeypatch, chunk):
 def test_few_vectors_and_none(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0], "a"), (2, [0.5, 0.5], "b")], SCHEMA)
     assert sorted(map(tuple, find_most_similar(df, df, k=5).collect())) == [(1, 1, 2, 524288), (2, 1, 1, 524288)]
+    assert len(find_most_similar(df, df.union(df), k=5).collect()) == 2
     assert find_most_similar(df, df.limit(0)).collect() == []
     assert find_most_similar(df.limit(0), df).collect() == []
 
