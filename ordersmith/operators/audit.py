@@ -103,21 +103,20 @@ def quarantine(raw: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
 
     The kept record of an id is the valid one at the earliest input position.  Rows tied there are
     identical copies, of which all but one are duplicates.  Positions and numbers of copies
-    come from aggregates, and rows are matched to them by id *and* position, so no step gathers all
-    rows of an id.  Rows that fail a rule never enter the join.
+    come from aggregates over a narrow staged table, and rows are matched to them by id *and* position, which
+    also spreads rows without a valid id, so no step gathers all rows of an id.
     """
     order = list(rules.input_order)
     place = ["_valid_id", *order]
     checked = checked_records(raw, rules).select(*raw.columns, "_base_reason", "_valid_id")
-    valid = checked.where("_valid_id is not null")
-    copies = valid.groupBy(*place).agg(F.count(F.lit(1)).alias("_copies"))
+    places, _ = staged(checked.select(*place).where("_valid_id is not null"), "valid_places")
+    copies = places.groupBy(*place).agg(F.count(F.lit(1)).alias("_copies"))
     kept = copies.groupBy("_valid_id").agg(F.min(F.struct(*order, "_copies")).alias("_k")).select("_valid_id", "_k.*")
-    later = valid.join(kept, place, "left_anti")
-    repeated = valid.join(kept.where("_copies > 1"), place).dropDuplicates(place)
+    dropped = checked.join(kept, place, "left").where("_copies is null").select(
+        *raw.columns, F.coalesce("_base_reason", F.lit(DUPLICATE)).alias("reason"))
+    repeated = raw.join(kept.where("_copies > 1").drop("_valid_id"), order).dropDuplicates(order)
     repeated = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies").cast("int"))))
-    duplicates = later.select(*raw.columns).unionByName(repeated.select(*raw.columns))
-    return checked.where("_valid_id is null").select(*raw.columns, F.col("_base_reason").alias("reason")).unionByName(
-        duplicates.withColumn("reason", F.lit(DUPLICATE)))
+    return dropped.unionByName(repeated.select(*raw.columns, F.lit(DUPLICATE).alias("reason")))
 
 
 def duplicate_conflicts(normalized: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
