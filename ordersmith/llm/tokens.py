@@ -39,7 +39,6 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str, most_words: int = 900_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():

@@ -13,7 +13,6 @@ from ordersmith.llm.tokens import WordEncoder, encode_rows
 with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
     TOKENIZER = file.read()
 WHOLE = Tokenizer.from_str(TOKENIZER)
-WHOLE.encode_special_tokens = True
 ENCODER = WordEncoder(TOKENIZER, most_words=50)
 
 PIECES = [" ", "  ", "\n", "\n\n", "\t", "\r\n", " ", "　", " ", "\x1c", "a", "It's", "don't", "été", "12", "3.5",
@@ -26,6 +25,14 @@ def test_same_ids_as_the_tokenizer(texts):
     assert [x.tolist() for x in ENCODER.encode(texts)] == [WHOLE.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_tokens_of_the_file_keep_their_own_id():
+    end = WHOLE.token_to_id("<|endoftext|>")
+    texts = ["see <|endoftext|> here", "<|endoftext|>", "a<|endoftext|>b\n<|endoftext|>\n", "x  <|endoftext|>  y <|endoftext|> "]
+    found = [ids.tolist() for ids in ENCODER.encode(texts)]
+    assert found == [WHOLE.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.count(end) for ids in found] == [1, 1, 2, 2]
+
+
 def test_rows_in_groups_with_nulls_and_a_long_text():
     texts = ["one two", None, "", "long text " * 20_000, "one two"]
     found = list(encode_rows(TOKENIZER, list("abcde"), texts, end_id=7, most_chars=10))
