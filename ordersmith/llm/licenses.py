@@ -20,28 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm.common import staged
+from ordersmith.llm.license_notices import NOTICES
 
 SHINGLE_WORDS = 5
 WORD = r"[\p{L}\p{N}]+"
 
-#: Name and wording of common license notices.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-)
-
 
 def notices(spark: SparkSession) -> DataFrame:
     """The common notices as a table of templates."""
@@ -130,7 +113,7 @@ def find_licenses(
     )
     share = F.size(F.array_intersect("template", "shingles")) / F.size("template")
     return (
-        looked_at.join(known, ["span", "number", "value"])
+        looked_at.join(F.broadcast(known), ["span", "number", "value"])
         .select("id", "license", "start", share.alias("contained")).where(F.col("contained") >= containment)
         .groupBy("id", "license").agg(F.min(F.struct(-F.col("contained"), "start")).alias("best"))
         .select("id", "license", F.col("best.start").alias("start_word"), (-F.col("best.col1")).alias("contained"))

@@ -15,10 +15,13 @@ def shingles(text):
 
 def expected(rows):
     found = set()
+    known = [(name, set(shingles(notice))) for name, notice in NOTICES]
     for doc, text, *_ in rows:
         have = shingles(text)
-        for name, notice in NOTICES:
-            wanted = set(shingles(notice))
+        anywhere = set(have)
+        for name, wanted in known:
+            if not wanted & anywhere:
+                continue
             span = 1
             while span < len(wanted):
                 span *= 2
@@ -52,6 +55,34 @@ def test_notices_in_documents(spark):
     assert [r.start_word for r in found if r.id == 1003] == [59_999]
 
 
+def test_usual_wordings_of_common_licenses(spark):
+    wordings = [
+        ("MIT", "This package is licensed under the MIT License, see below."),
+        ("MIT", "The code is available under an MIT licence."),
+        ("GPL-3.0", "This program is licensed under the GNU General Public License, version 3"),
+        ("GPL-2.0", "You can use it under the terms of the GNU General Public License as published by the Free Software "
+                    "Foundation; version 2 of the License."),
+        ("LGPL-2.1", "Parts come under the GNU Lesser General Public License v2.1 or later."),
+        ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0-only"),
+        ("MPL-2.0", "All files are subject to the Mozilla Public License, v. 2.0, unless they say otherwise."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+        ("CC0-1.0", "Data: CC0 1.0 Universal Public Domain Dedication"),
+        ("Apache-2.0", "Everything here is covered by Apache License, Version 2.0 terms."),
+        ("CC-BY-4.0", "Photos are shared under CC BY 4.0 by their authors."),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wordings)], "doc_id long, text string")
+    found = find_licenses(df, notices(spark)).collect()
+    assert sorted((r.id, r.license) for r in found) == [(i, license) for i, (license, _) in enumerate(wordings)]
+
+
+def test_no_notice_is_taken_for_another_license():
+    known = [(license, set(shingles(text))) for license, text in NOTICES]
+    assert all(wanted for _, wanted in known)
+    for license, wanted in known:
+        assert {other for other, have in known if len(wanted & have) >= 0.8 * len(wanted)} == {license}
+
+
 def test_nothing_to_find(spark):
     df = spark.createDataFrame([(1, NOTICES[0][1])], "doc_id long, text string")
     assert find_licenses(df, notices(spark).limit(0)).collect() == []
