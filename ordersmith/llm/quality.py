@@ -1,9 +1,8 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-A text's terms are the patterns in which letters, digits, spaces and signs follow each
-other, and immediate repetitions of a word; they say how a text is
-written, whatever its language.  Terms are weighted by how few of all documents have
-them.  A truncated singular value decomposition of labelled examples gives the latent
+A text's terms are its words, hashed.  Further terms are the patterns in which letters, digits,
+spaces and signs follow each other, and immediate repetitions of a word; they say how a text is
+written, whatever its language.  Terms are weighted by how few of all documents have them.  A truncated singular value decomposition of labelled examples gives the latent
 space.  The examples' vectors are broadcast, every document is compared with
 all of them in blocks, and its nearest ones vote with their labels, weighted by similarity.
 """
@@ -14,6 +13,7 @@ from collections.abc import Iterator
 from itertools import islice
 from operator import eq
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PATTERNS = 4096
-#: The last term counts words that repeat the one before.
-TERMS = PATTERNS + 1
+#: Terms for patterns, one for words that repeat the one before, and terms for words.
+PATTERNS, WORDS = 4096, 16384
+TERMS = PATTERNS + 1 + WORDS
 #: Documents compared with the examples at a time.
 BLOCK = 256
 
@@ -40,6 +40,8 @@ def _sort_of(byte: int) -> int:
 
 
 SORTS = bytes(map(_sort_of, range(256)))
+#: Lower-cases ASCII letters and turns signs into spaces, so that splitting gives words.
+PLAIN = bytes(byte if byte >= 128 or chr(byte).isalnum() else 32 for byte in bytes(range(256)).lower())
 
 
 def count_terms(text: bytes) -> np.ndarray:
@@ -50,6 +52,8 @@ def count_terms(text: bytes) -> np.ndarray:
     runs = np.concatenate([[0], sorts[begins], [0, 0]]).astype(np.uint32)
     patterns = runs[:-3] << 24 | runs[1:-2] << 16 | runs[2:-1] << 8 | runs[3:]
     counts = np.zeros(TERMS, np.float32)
+    plain = text.translate(PLAIN).split()
+    counts[PATTERNS + 1:] = np.bincount(np.fromiter(map(crc32, plain), np.int64, len(plain)) % WORDS, minlength=WORDS)
     counts[:PATTERNS] = np.bincount(patterns * np.uint32(2654435761) >> np.uint32(20), minlength=PATTERNS)
     words = text.split()
     counts[PATTERNS] = sum(map(eq, words, islice(words, 1, None)))
@@ -65,8 +69,7 @@ class QualityModel(NamedTuple):
 
     def place(self, counts: np.ndarray) -> np.ndarray:
         """Latent vectors of length 1 for rows of term counts."""
-        found = _weighted(counts, self.rarity) @ self.axes
-        return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+        return _unit(_weighted(counts, self.rarity) @ self.axes)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Share of label 1 among the nearest examples, from 0 to 1; 0.5 without examples."""
@@ -83,9 +86,17 @@ class QualityModel(NamedTuple):
         return np.clip(np.concatenate(scores), 0, 1) if scores else np.empty(0)
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """Scales each row to length 1, in place."""
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None]
+    return rows
+
+
 def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    weights = np.log1p(counts) * rarity
-    return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    """Turns counts into weights, in place: the matrix of all examples is large."""
+    np.log1p(counts, out=counts)
+    counts *= rarity
+    return _unit(counts)
 
 
 def _main_axes(rows: np.ndarray, dimensions: int) -> np.ndarray:
@@ -142,17 +153,22 @@ def fit_quality_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [count_terms(text.as_py() or b"").astype(np.float16).tobytes() for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(terms, pa.binary())], names=["label", "terms"])
-
-    rows = examples.mapInArrow(count, "label int, terms binary").collect()
+            counts = [count_terms(text.as_py() or b"") for text in batch.column(1)]
+            terms = [np.flatnonzero(found) for found in counts]
+            yield pa.record_batch([
+                batch.column(0),
+                pa.array([found.astype(np.uint16).tobytes() for found in terms], pa.binary()),
+                pa.array([every[found].tobytes() for every, found in zip(counts, terms, strict=True)], pa.binary()),
+            ], names=["label", "terms", "counts"])
+
+    rows = examples.mapInArrow(count, "label int, terms binary, counts binary").collect()
     counts = np.zeros((len(rows), TERMS), np.float32)
     for k, row in enumerate(rows):
-        counts[k] = np.minimum(np.frombuffer(row.terms, np.float16), 60_000)
+        counts[k, np.frombuffer(row.terms, np.uint16)] = np.frombuffer(row.counts, np.float32)
     rarity = term_rarity(df, text_col)
-    axes = _main_axes(_weighted(counts, rarity), dimensions) if rows else np.zeros((TERMS, 1), np.float32)
-    model = QualityModel(rarity, axes, np.empty((0, axes.shape[1])), np.array([r.label for r in rows]), neighbours)
-    return model._replace(vectors=model.place(counts))
+    weights = _weighted(counts, rarity)
+    axes = _main_axes(weights, dimensions) if rows else np.zeros((TERMS, 1), np.float32)
+    return QualityModel(rarity, axes, _unit(weights @ axes), np.array([r.label for r in rows]), neighbours)
 
 
 def quality_score(df: DataFrame, model: QualityModel, text_col: str = "text") -> Column:

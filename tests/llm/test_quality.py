@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from ordersmith.llm.jobs import document_quality
-from ordersmith.llm.quality import PATTERNS, count_terms, fit_quality_model, quality_score
+from ordersmith.llm.quality import PATTERNS, TERMS, count_terms, fit_quality_model, quality_score
 
 
 def test_terms_depend_on_how_a_text_is_written():
-    assert np.array_equal(count_terms(b"Some words, 12 of them."), count_terms("Autre étés, 7 de bois.".encode()))
+    some, other = count_terms(b"Some words, 12 of them."), count_terms("Autre étés, 7 de bois.".encode())
+    assert np.array_equal(some[:PATTERNS], other[:PATTERNS])
+    assert not np.array_equal(some[PATTERNS:], other[PATTERNS:])
+    assert np.array_equal(count_terms(b"Some, words")[PATTERNS:], count_terms(b"some (words)")[PATTERNS:])
     assert not np.array_equal(count_terms(b"some words"), count_terms(b"SOME WORDS!!"))
     assert count_terms(b"no no no yes yes")[PATTERNS] == 3
-    assert count_terms(b"").shape == (PATTERNS + 1,)
+    assert count_terms(b"").shape == (TERMS,)
 
 
 def test_small_and_odd_tables(spark):
@@ -35,6 +39,18 @@ def test_small_and_odd_tables(spark):
     assert df.limit(0).select(quality_score(df, model)).collect() == []
 
 
+def test_wording_tells_texts_of_the_same_shape_apart(spark):
+    # Made-up sentences: both kinds have the same punctuation and differ in their words only.
+    kinds = ("offer cheap deal order bonus sale discount buy price free".split(),
+             "river stone village teacher winter bridge garden letter evening music".split())
+    draw = random.Random(5)
+    rows = [(i, "The " + " ".join(draw.choices(kinds[i % 2], k=12)) + ".") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = df.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    found = df.where("doc_id >= 100").select("doc_id", quality_score(df, fit_quality_model(df, labels)).alias("s")).collect()
+    assert np.mean([(r.s >= 0.5) == (r.doc_id % 2 == 1) for r in found]) > 0.95
+
+
 def test_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
