@@ -15,12 +15,15 @@ from ordersmith.llm.common import staged
 from ordersmith.llm.exact_dedup import find_exact_duplicates
 from ordersmith.llm.languages import detect_language, fit_language_model
 from ordersmith.llm.licenses import find_licenses, notices
+from ordersmith.llm.manifest import build_manifest, fold, inclusion_proofs, proof_digest, row_digest
 from ordersmith.llm.mixing import mix_sources
 from ordersmith.llm.packing import pack_documents
 from ordersmith.llm.quality import fit_quality_model, quality_score
+from ordersmith.llm.secret_scan import LITERAL, find_secrets
 from ordersmith.llm.simhash import find_near_duplicates
+from ordersmith.llm.token_alignment import align_tokens, piece_count, score_links
 from ordersmith.llm.token_files import read_token_files, write_token_files
-from ordersmith.llm.url_rules import judge_urls
+from ordersmith.llm.url_rules import LOWER, UPPER, judge_urls
 from ordersmith.llm.vector_search import find_most_similar
 from ordersmith.session import scratch_path
 from ordersmith.sources.tables import read_table
@@ -41,6 +44,12 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return file.read()
 
 
+def piece_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """Content of a sentencepiece model in ``folder``, which defaults to the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the equal text that stays for it and the size of its group."""
     found = find_exact_duplicates(read_table(spark, tables_dir, "documents"))
@@ -155,3 +164,52 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with a license notice, and where it is."""
     return find_licenses(read_table(spark, tables_dir, "documents"), notices(spark)).withColumnRenamed("id", "doc_id")
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against one digest of the whole table.
+
+    Where 5 divides the checksum of the id, the text is lower-cased before the proof is followed, as if
+    somebody had changed it since; ``verified`` tells whether the proof still leads to the root.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    text = F.col("text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(_id_hash(5) == 0, row_digest(*fields, F.translate(text, UPPER, LOWER)))
+    manifest = build_manifest(documents, row_digest(*fields, text), changed=changed)
+    found = inclusion_proofs(manifest)
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        fold(F.coalesce("changed", "digest"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each form, a digest of their places, and all places as text."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda s: s["kind"] != LITERAL)
+    return found.select(
+        F.col("id").alias("doc_id"), count("assign"), count("access"), count("hex"),
+        F.sha2(places(by_form), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its pairs of ids are."""
+    model = piece_model()
+    found = align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_json(), model)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = staged(
+        found.withColumns({"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups"), "aligned-tokens"
+    )
+    return aligned.join(score_links(aligned, piece_count(model)), "row").select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

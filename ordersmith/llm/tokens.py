@@ -16,8 +16,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 
-class _Words(dict):
-    """Numbers words in the order in which they are first looked up."""
+class Numbered(dict):
+    """Numbers texts in the order in which they are first looked up."""
 
     def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
@@ -44,7 +44,7 @@ class WordEncoder:
         for token, number in vocabulary.items():
             self.id_bytes[number] = len(token)  # a byte-level token has one character per byte
         self.most_words = most_words
-        self.words = _Words()
+        self.words = Numbered()
         self.ids = np.empty(0, np.uint32)
         self.start = np.empty(0, np.int64)
         self.length = np.empty(0, np.int64)
@@ -55,7 +55,7 @@ class WordEncoder:
         kept = np.flatnonzero((self.uses > 1) & (self.length > 0))
         kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[:self.most_words // 2]])
         known = list(self.words)
-        self.words = _Words((known[k], number) for number, k in enumerate(kept.tolist()))
+        self.words = Numbered((known[k], number) for number, k in enumerate(kept.tolist()))
         self.ids = self._joined(kept)
         self.length = self.length[kept]
         self.start = np.cumsum(self.length) - self.length
