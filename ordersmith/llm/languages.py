@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
-#: The model is a table of this many languages at most times ``BUCKETS``, sent to every task.
-MOST_LANGUAGES = 1000
+#: Languages whose counts a task holds at a time.
+HELD = 200
 
 
 def count_trigrams(text: str) -> np.ndarray:
@@ -37,29 +37,48 @@ def has_letter(text: str | None) -> bool:
 
 
 class LanguageModel(NamedTuple):
+    """What each language is likely to write.
+
+    A trigram has the chance ``rest`` of its language, and the ``more`` of those languages that were seen to use it.  Only
+    these are stored, by trigram: those of trigram t are at ``starts[t]`` to ``starts[t + 1]``.
+    """
+
     languages: list[str]
-    chances: np.ndarray  # languages x buckets
+    rest: np.ndarray
+    starts: np.ndarray
+    users: np.ndarray
+    more: np.ndarray
     penalty: float
 
-    def _mixture(self, counts: np.ndarray, chances: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
-        """Proportions of the given languages and the log-likelihood."""
-        shares, total = np.full(len(chances), 1 / len(chances)), counts.sum()
-        for _ in range(rounds if len(chances) > 1 else 0):
-            shares = shares * (chances @ (counts / (shares @ chances))) / total
-        return shares, float(counts @ np.log(shares @ chances))
-
     def mixture(self, text: str) -> dict[str, float]:
         """Proportion of each language of the text, the largest first."""
         counts = count_trigrams(text)
         found = np.flatnonzero(counts)
-        counts, chances = counts[found].astype(np.float64), self.chances[:, found]
-        shares, _ = self._mixture(counts, chances, rounds=8)
-        order = np.argsort(-shares, kind="stable")
+        counts, lengths = counts[found].astype(np.float64), self.starts[found + 1] - self.starts[found]
+        ends = np.cumsum(lengths)
+        at = np.repeat(self.starts[found] - ends + lengths, lengths) + np.arange(ends[-1])
+        trigram, users, more = np.repeat(np.arange(len(found)), lengths), self.users[at], self.more[at]
+
+        def estimate(chosen: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
+            """Proportions of the chosen languages and the log-likelihood."""
+            place = np.full(len(self.languages), -1)
+            place[chosen] = np.arange(len(chosen))
+            own = place[users] >= 0
+            who, what, extra, rest = place[users[own]], trigram[own], more[own], self.rest[chosen]
+            shares = np.full(len(chosen), 1 / len(chosen))
+            for left in range(rounds, -1, -1):
+                likely = shares @ rest + np.bincount(what, shares[who] * extra, len(found))
+                if left:
+                    pull = counts / likely
+                    shares = shares * (rest * pull.sum() + np.bincount(who, extra * pull[what], len(chosen))) / counts.sum()
+            return shares, float(counts @ np.log(likely))
+
+        order = np.argsort(-estimate(np.arange(len(self.languages)), 8)[0], kind="stable")
         # Neighbouring trigrams overlap, so only every third one is evidence of its own.
         penalty = 3 * self.penalty * np.log(counts.sum() + 1)
-        chosen, best = np.ones(1), self._mixture(counts, chances[order[:1]], 0)[1]
+        chosen, best = estimate(order[:1], 0)
         for size in range(2, len(order) + 1):
-            shares, likelihood = self._mixture(counts, chances[order[:size]], rounds=12)
+            shares, likelihood = estimate(order[:size], 12)
             if likelihood - best < penalty:
                 break
             chosen, best = shares, likelihood
@@ -70,30 +89,46 @@ class LanguageModel(NamedTuple):
 def fit_language_model(
     df: DataFrame, lang_col: str = "lang", text_col: str = "text", penalty: float = 2.0
 ) -> LanguageModel:
-    """Count the trigrams of every whole text of ``df`` whose text and language are not null."""
+    """Count the trigrams of every whole text of ``df`` whose text and language are not null.
+
+    Every value of ``lang_col`` is a language, and the order of rows does not matter; a repeated row counts as often as
+    it occurs.  The model holds each trigram once per language that uses it, so its size depends on the number of languages
+    and not on that of texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, counts in totals.items():
+                found = np.flatnonzero(counts)
+                yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()),
+                                       pa.array(counts[found], pa.int64())], names=["lang", "bucket", "n"])
+            totals.clear()
+
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 totals[lang] = totals.get(lang, 0) + count_trigrams(text)
-        for lang, counts in totals.items():
-            found = np.flatnonzero(counts)
-            yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int32()),
-                                   pa.array(counts[found], pa.int64())], names=["lang", "bucket", "n"])
+                if len(totals) > HELD:
+                    yield from counted()
+        yield from counted()
 
     known = df.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
     totals = known.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    # One row per language; the arrays have at most BUCKETS entries.
-    rows = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).limit(MOST_LANGUAGES + 1)
-    found = sorted(rows.collect(), key=lambda r: r.lang)
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} different values in {lang_col}")
-    chances = np.full((len(found), BUCKETS), 0.5)
-    for k, row in enumerate(found):
-        buckets, counts = zip(*row.counts, strict=True)
-        chances[k, list(buckets)] += counts
-    return LanguageModel([r.lang for r in found], chances / chances.sum(axis=1, keepdims=True), penalty)
+    # One row per language with two arrays of at most BUCKETS numbers.
+    pairs = F.array_sort(F.collect_list(F.struct("bucket", F.col("n").cast("double").alias("n")))).alias("pairs")
+    rows = totals.groupBy("lang").agg(pairs).select("lang", "pairs.bucket", "pairs.n").orderBy("lang").toArrow().combine_chunks()
+    if not rows.num_rows:
+        return LanguageModel([], np.empty(0), np.zeros(BUCKETS + 1, np.int64), np.empty(0, np.int32), np.empty(0), penalty)
+    lists = [column.combine_chunks() for column in (rows.column("bucket"), rows.column("n"))]
+    buckets, counts = (each.flatten().to_numpy() for each in lists)
+    users = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.diff(lists[0].offsets.to_numpy()))
+    # Half an occurrence more for every trigram, so that none is impossible.
+    totals = np.bincount(users, counts) + 0.5 * BUCKETS
+    order = np.argsort(buckets, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(buckets, minlength=BUCKETS))])
+    more = (counts / totals[users])[order].astype(np.float32)
+    return LanguageModel(rows.column("lang").to_pylist(), 0.5 / totals, starts, users[order], more, penalty)
 
 
 def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.common import fresh_name, staged
@@ -168,11 +168,16 @@ def drop_near_duplicates(
     """
     found = find_near_duplicates(df, shingle_words, radius, id_col, text_col)
     best = F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("best")
-    id_name, hash_name, copy = (fresh_name(df, name) for name in ("id", "hash", "copy"))
+    key, hashed, copy = (fresh_name(df, name) for name in ("key", "hash", "copy"))
+
+    def place(id_: Column) -> Column:
+        return F.coalesce(id_.cast("string"), F.lit(""))
+
     stay = found.groupBy("component").agg(best).select(
-        F.col("best.id").alias(id_name), F.col("best.text_hash").alias(hash_name)
+        place(F.col("best.id")).alias(key), F.col("best.text_hash").alias(hashed)
     )
-    same = F.col(id_name).eqNullSafe(df[id_col]) & (F.col(hash_name) == F.xxhash64(df[text_col]))
-    kept = df.join(stay, same, "left_semi")
-    copies = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(F.lit(0))
+    # The join and the window need the same partitioning, so whole texts are shuffled once.
+    named = df.withColumns({key: place(df[id_col]), hashed: F.xxhash64(df[text_col])})
+    kept = named.join(stay, [key, hashed], "left_semi")
+    copies = Window.partitionBy(key, hashed).orderBy(F.lit(0))
     return kept.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).select(*df.columns)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from threading import Timer
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -37,7 +38,7 @@ class WordEncoder:
     those it has met only once, which costs time but changes no result.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 900_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -109,31 +110,43 @@ class WordEncoder:
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
+_TIMERS: list[Timer] = []
+#: Seconds without use after which a worker gives its encoder's memory back.
+IDLE_SECONDS = 10.0
 
 
 def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker, so that its known words serve all of the worker's tasks."""
+    """One encoder per Python worker, so that its known words serve all tasks that follow each other.
+
+    Workers outlive the stage that needs the encoder, so it is freed once nobody has asked for it for a while.
+    """
+    while _TIMERS:
+        _TIMERS.pop().cancel()
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = WordEncoder(tokenizer_json)
-    return _ENCODERS[key]
+    encoder = _ENCODERS[key]
+    timer = Timer(IDLE_SECONDS, _ENCODERS.clear)
+    timer.daemon = True
+    timer.start()
+    _TIMERS.append(timer)
+    return encoder
 
 
 def encode_rows(
-    tokenizer_json: str, ids: list, texts: list[str | None], end_id: int, most_chars: int = 2_000_000
+    tokenizer_json: str, ids: list, texts: list[str | None], end_id: int, most_chars: int = 1_000_000
 ) -> Iterator[tuple[object, np.ndarray]]:
     """(id, token ids with ``end_id`` appended) per row; null text counts as empty.
 
     Texts are encoded in groups of about ``most_chars`` characters to bound memory.
     """
-    encoder = shared_encoder(tokenizer_json)
     end = np.array([end_id], np.uint32)
     first, size = 0, 0
     for k, text in enumerate(texts):
         size += len(text or "")
         if size >= most_chars or k == len(texts) - 1:
             group = [text or "" for text in texts[first:k + 1]]
-            for key, found in zip(ids[first:k + 1], encoder.encode(group), strict=True):
+            for key, found in zip(ids[first:k + 1], shared_encoder(tokenizer_json).encode(group), strict=True):
                 yield key, np.concatenate([found, end])
             first, size = k + 1, 0

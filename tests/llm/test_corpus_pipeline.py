@@ -30,6 +30,15 @@ def test_stages_one_by_one(spark):
     assert {r.doc_id for r in packed} == set(kept["source mixing"])
 
 
+def test_languages_are_noted_where_missing(spark):
+    english, german = "the weather is fine and the cat sat on the mat", "der Hund schläft auf dem Bett und ich möchte Kuchen"
+    rows = [(k, text, lang) for k, (text, lang) in enumerate([(english, "en"), (german, "de")] * 5)]
+    rows += [(20, "where the cat is", None), (21, "ich schlafe auf dem Bett", None), (22, "99 %", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {k: lang for k, _, lang in rows[:10]} | {20: "en", 21: "de"}
+
+
 def test_without_known_languages(spark):
     docs = spark.createDataFrame([(1, "words", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]

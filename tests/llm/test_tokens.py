@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ordersmith.llm import tokens
 from ordersmith.llm.tokens import WordEncoder, encode_rows
 
 with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -41,3 +43,11 @@ def test_rows_in_groups_with_nulls_and_a_long_text():
         [*WHOLE.encode(t or "", add_special_tokens=False).ids, 7] for t in texts
     ]
     assert list(encode_rows(TOKENIZER, [], [], end_id=7)) == []
+
+
+def test_idle_encoder_is_freed(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.05)
+    first = tokens.shared_encoder(TOKENIZER)
+    assert tokens.shared_encoder(TOKENIZER) is first
+    time.sleep(0.5)
+    assert not tokens._ENCODERS
