@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm.common import staged
+from ordersmith.llm.common import fresh_name, staged
 from ordersmith.llm.exact_dedup import drop_exact_duplicates
 from ordersmith.llm.jobs import tokenizer_json
 from ordersmith.llm.languages import UNKNOWN, detect_language, fit_language_model
@@ -23,34 +23,39 @@ from ordersmith.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts and texts without a letter; every other text is in some known language.
+    """Drop texts in no known language, and note the language found where ``lang`` is null.
 
-    If no document's language is known, the letters alone decide.
+    Null texts and texts without a letter are in no language; every other text is in the known one that is
+    likeliest.  If no document's language is known, the letters alone decide.
     """
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = detect_language(docs, model)
-    return docs.where(found["language"] != UNKNOWN)
+    found = fresh_name(docs, "language")
+    judged = docs.withColumn(found, detect_language(docs, model)["language"]).where(F.col(found) != UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, the one with the largest id; a null text counts as empty, and null ids go first."""
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints differ in at most two bits."""
+    """Keep the document with the smallest id of each group linked by fingerprints at most two bits apart.
+
+    A document with a null id stays only where the group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents as often as the weights of their sources ask for."""
+    """Take documents as often as the weights of their sources ask for; documents without a source are one more source."""
     return take_mix(docs, weights=(1, 2, 3), most_repeats=3.0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and lay out every document in training sequences."""
+    """Tokenize and lay out every document in training sequences; repeated documents are packed each."""
     return pack_documents(docs, tokenizer_json()).withColumnRenamed("id", "doc_id")
 
 
