@@ -23,6 +23,8 @@ BUCKETS = 1 << BUCKET_BITS
 UNKNOWN = "und"
 #: Languages whose counts a task holds at a time.
 HELD = 200
+#: Up to this many chances of a text's trigrams are laid out as a full table, which is faster.
+TABLE = 1 << 18
 
 
 def count_trigrams(text: str) -> np.ndarray:
@@ -65,12 +67,21 @@ class LanguageModel(NamedTuple):
             place[chosen] = np.arange(len(chosen))
             own = place[users] >= 0
             who, what, extra, rest = place[users[own]], trigram[own], more[own], self.rest[chosen]
+            if len(chosen) * len(found) <= TABLE:
+                table = np.repeat(rest[:, None], len(found), axis=1)
+                table[who, what] += extra
+                chance, share = (lambda shares: shares @ table), (lambda pull: table @ pull)
+            else:
+                def chance(shares: np.ndarray) -> np.ndarray:
+                    return shares @ rest + np.bincount(what, shares[who] * extra, len(found))
+
+                def share(pull: np.ndarray) -> np.ndarray:
+                    return rest * pull.sum() + np.bincount(who, extra * pull[what], len(chosen))
+
             shares = np.full(len(chosen), 1 / len(chosen))
-            for left in range(rounds, -1, -1):
-                likely = shares @ rest + np.bincount(what, shares[who] * extra, len(found))
-                if left:
-                    pull = counts / likely
-                    shares = shares * (rest * pull.sum() + np.bincount(who, extra * pull[what], len(chosen))) / counts.sum()
+            for _ in range(rounds if len(chosen) > 1 else 0):
+                shares = shares * share(counts / chance(shares)) / counts.sum()
+            likely = chance(shares)
             return shares, float(counts @ np.log(likely))
 
         order = np.argsort(-estimate(np.arange(len(self.languages)), 8)[0], kind="stable")
@@ -151,4 +162,5 @@ def detect_language(df: DataFrame, model: LanguageModel, text_col: str = "text")
                 "mixture": found,
             })
 
-    return detect(F.col(text_col))
+    # Spark would otherwise run it again for every filter on its result.
+    return detect.asNondeterministic()(F.col(text_col))

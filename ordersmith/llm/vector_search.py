@@ -24,8 +24,10 @@ from ordersmith.llm.common import staged
 
 #: Vectors in a block, blocks held by a task at a time, queries sent at a time.
 BLOCK, HELD, CHUNK = 128, 256, 8192
-#: Up to this size all sums of products are exact in double precision.
-EXACT = float(1 << 53)
+#: Up to these sizes all sums of products are exact in double precision and as 64-bit integers.
+EXACT, LONG = float(1 << 53), float(1 << 62)
+#: Score of a place that no vector has taken.
+NONE = np.iinfo(np.int64).min
 
 
 def _matrix(column: pa.ListArray, scale: float) -> np.ndarray:
@@ -53,18 +55,40 @@ class Best:
 
     def __init__(self, queries: int, k: int):
         self.k = k
-        self.scores = np.full((queries, k), -np.inf)
+        self.scores = np.full((queries, k), NONE)
         self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
     def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Offer every vector in ``ids`` to the queries in ``rows``; a score of -inf is none."""
+        """Offer every vector in ``ids`` to the queries in ``rows``; ``NONE`` is no score."""
         scores = np.concatenate([self.scores[rows], scores], axis=1)
         ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
-        best = np.lexsort((ids, -scores), axis=1)[:, :self.k]
+        best = np.lexsort((ids, ~scores), axis=1)[:, :self.k]
         self.scores[rows] = np.take_along_axis(scores, best, axis=1)
         self.ids[rows] = np.take_along_axis(ids, best, axis=1)
 
 
+def exact_scores(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Inner products as 64-bit integers, ``NONE`` where the vector is the query's ``own``.
+
+    Queries that could exceed double precision with these vectors are scored with integers, and those that could
+    exceed these with Python's own; only a score that does not fit 64 bits is an error.
+    """
+    reach = np.abs(queries) @ np.abs(vectors).max(axis=0)
+    with np.errstate(invalid="ignore"):
+        scores = (queries @ vectors.T).astype(np.int64)
+    large, huge = (reach >= EXACT) & (reach < LONG), reach >= LONG
+    if large.any():
+        # Dimensions in which all these queries are 0 add nothing, however large the vectors are there.
+        used = queries[large].any(axis=0)
+        scores[large] = queries[large][:, used].astype(np.int64) @ vectors[:, used].astype(np.int64).T
+    for k in np.flatnonzero(huge):
+        row = list(map(int, queries[k]))
+        for n in np.flatnonzero(~own[k]):
+            scores[k, n] = sum(a * int(b) for a, b in zip(row, vectors[n], strict=True))
+    scores[own] = NONE
+    return scores
+
+
 def search_blocks(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> int:
     """Update ``best`` with ``vectors``; returns how many pairs of a query and a block were scored."""
     order = _order_alike(vectors)
@@ -72,6 +96,8 @@ def search_blocks(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: n
     highest = np.stack([vectors[block].max(axis=0) for block in blocks])
     lowest = np.stack([vectors[block].min(axis=0) for block in blocks])
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
+    # Sums of large products are rounded, so their bounds get some room.
+    bounds += 1e-12 * (np.abs(queries) @ np.maximum(np.abs(highest), np.abs(lowest)).T)
     turns = np.argsort(-bounds, axis=1, kind="stable")
     waiting, scored = np.arange(len(queries)), 0
     for turn in range(len(blocks)):
@@ -83,8 +109,7 @@ def search_blocks(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: n
             break
         for number in np.unique(chosen):
             rows, block = waiting[chosen == number], blocks[number]
-            scores = queries[rows] @ vectors[block].T
-            scores[query_ids[rows, None] == ids[None, block]] = -np.inf
+            scores = exact_scores(queries[rows], vectors[block], query_ids[rows, None] == ids[None, block])
             best.add(rows, scores, ids[block])
             scored += len(rows)
     return scored
@@ -107,8 +132,7 @@ def find_most_similar(
     Components are turned into floor(``scale`` * x) first, so scores are exact integers.  One row
     (query_id, rank, id, score) per result, ranks from 1, equal scores by smaller id; a vector is
     no result for the query of the same id.  Null, empty and non-finite vectors and null ids take no part.
-    All vectors need the same number of dimensions, and sums of products must stay below 2^53; the
-    search fails otherwise.  A repeated row is a result as often as it occurs, but asks only once.
+    All vectors need the same number of dimensions, and scores must fit a long; the search fails otherwise.  A repeated row is a result as often as it occurs, but asks only once.
     """
     spark = df.sparkSession
     wanted = staged(_usable(queries, id_col, vector_col).distinct(), "queries")
@@ -127,10 +151,8 @@ def find_most_similar(
             best, held, rows = Best(len(query_ids), k), [], 0
 
             def flush() -> None:
-                vectors = np.concatenate([m for _, m in held])
-                if asked.shape[1] * np.abs(asked).max() * np.abs(vectors).max() >= EXACT:
-                    raise ValueError("vector components are too large for exact scores")
-                search_blocks(best, query_ids, asked, np.concatenate([i for i, _ in held]), vectors)
+                ids, vectors = map(np.concatenate, zip(*held, strict=True))
+                search_blocks(best, query_ids, asked, ids, vectors)
 
             for batch in batches:
                 if batch.num_rows and len(query_ids):
@@ -141,10 +163,10 @@ def find_most_similar(
                         held, rows = [], 0
             if held:
                 flush()
-            query, place = np.nonzero(best.scores > -np.inf)
+            query, place = np.nonzero(best.scores > NONE)
             yield pa.record_batch(
                 [pa.array(query_ids[query]), pa.array(best.ids[query, place]),
-                 pa.array(best.scores[query, place].astype(np.int64))],
+                 pa.array(best.scores[query, place])],
                 names=["query_id", "id", "score"],
             )
 

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from ordersmith.llm import languages
 from ordersmith.llm.jobs import document_languages
 from ordersmith.llm.languages import count_trigrams, detect_language, fit_language_model
 
@@ -57,7 +58,9 @@ def plain_mixture(texts, text, penalty=2.0):
     return {sorted(texts)[k]: share for k, share in zip(order, best)}
 
 
-def test_same_as_a_plain_estimate(spark):
+@pytest.mark.parametrize("table", [0, 1 << 18])
+def test_same_as_a_plain_estimate(spark, monkeypatch, table):
+    monkeypatch.setattr(languages, "TABLE", table)
     texts = {"en": ENGLISH, "de": GERMAN, "fr": ["le chat est sur la table et il dort", "où est la bibliothèque"], "x": ["zzz"]}
     model = fit_language_model(spark.createDataFrame([(t, k) for k, ts in texts.items() for t in ts], "text string, lang string"))
     for text in ["the cat", "der Hund und the hat " * 9, "la table est ici", " ".join(ENGLISH + GERMAN + texts["fr"]) * 3, "qqq 日本"]:

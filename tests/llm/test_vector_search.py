@@ -46,6 +46,23 @@ def test_few_vectors_and_none(spark):
     assert find_most_similar(df.limit(0), df).collect() == []
 
 
+@pytest.mark.parametrize("size", [12_000.0, 3e6, 1e11])
+def test_large_components(spark, size):
+    draw = random.Random(3)
+    rows = [(i, [draw.uniform(-1, 1) for _ in range(64)], None) for i in range(1, 300)]
+    # The large vector's product with itself may not fit a long, but it is no result.
+    rows.append((500, [size] * 64, "x"))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string").repartition(2)
+    found = find_most_similar(df, df.where("vec_id % 10 = 0"), k=10)
+    assert sorted(map(tuple, found.collect())) == all_pairs(rows, lambda i: i % 10 == 0, 10)
+
+
+def test_scores_beyond_a_long(spark):
+    df = spark.createDataFrame([(1, [1e15]), (2, [1e15])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="too large|OverflowError"):
+        find_most_similar(df, df).collect()
+
+
 def test_blocks_that_cannot_matter_are_skipped():
     draw = np.random.default_rng(1)
     centres = draw.normal(0, 300, (64, 16))
