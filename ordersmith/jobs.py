@@ -9,6 +9,9 @@ they read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from ordersmith.functions import (
     parsed_shape,
     strip_text,
 )
-from ordersmith.operators import audit, history, legacy, repair
+from ordersmith.operators import audit, customers, history, legacy, repair
 from ordersmith.operators.aggregate import daily_revenue as revenue_per_day
 from ordersmith.operators.aggregate import revenue_by, run_counts as count_run, value_counts
 from ordersmith.operators.dedupe import dedupe_any, dedupe_first
@@ -245,6 +248,16 @@ def customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids of clean orders that differ only in case or dashes, with orders and revenue of each."""
+    return customers.customer_id_variants(plans.clean_orders(read_raw_orders(spark, tables_dir), R), R)
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by the month of their first clean order, followed through the months after it."""
+    return customers.customer_cohorts(plans.clean_orders(read_raw_orders(spark, tables_dir), R), R)
+
+
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows read, clean orders kept, and summary days."""
     raw = read_raw_orders(spark, tables_dir)
@@ -275,6 +288,12 @@ def late_arrival_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_arrivals(survivors)
 
 
+def misdated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders dated after they landed, with the date that was probably meant."""
+    raw = read_raw_orders(spark, tables_dir).withColumn("raw_order_date", F.col("order_date"))
+    return audit.misdated_orders(plans.clean_orders(raw, R, keep=("raw_order_date", "received_at")), R)
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files whose records were loaded more than once."""
     return audit.redelivered_files(read_raw_orders(spark, tables_dir))
@@ -390,7 +409,7 @@ def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     full = clean.unionByName(recovered.select(*ORDER_COLUMNS))
     sinks.write_clean_orders(full, f"{out}/clean_orders")
     sinks.write_daily_summary(revenue_per_day(full, R), f"{out}/daily_summary")
-    held.join(recovered.select(*R.input_order), list(R.input_order), "left_anti").write.parquet(f"{out}/quarantine")
+    repair.without_loaded(held, recovered, R).write.parquet(f"{out}/quarantine")
     return recovered.select(*ORDER_COLUMNS)
 
 
@@ -400,6 +419,54 @@ def amount_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.amount_repairs(amounts.unionByName(read_shop_orders(spark, tables_dir).select("amount")), R)
 
 
+def orders_etl_with_amount_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job with repaired amounts; returns the days whose published figures change."""
+    out = scratch_path(spark, "repaired_etl")
+    raw = read_raw_orders(spark, tables_dir)
+    repaired, _ = staged(plans.clean_orders(repair.with_repaired_amounts(raw, R), R), "repaired_clean")
+    etl.run_orders_etl(raw, f"{out}/clean_orders", f"{out}/daily_summary", R, clean=repaired)
+    return repair.changed_days(plans.clean_orders(raw, R), repaired, R)
+
+
+# --- all sources ---------------------------------------------------------------------
+
+def _clean_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rules = replace(R, input_order=("exported_at", "record_id"))
+    return plans.clean_orders(repair.with_repaired_amounts(read_shop_orders(spark, tables_dir), rules), rules, keep=("exported_at",))
+
+
+def shop_orders_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders of the web shops' exports, with amounts such as ``1.234,50 €`` read as meant."""
+    return _clean_shop_orders(spark, tables_dir).select(*ORDER_COLUMNS)
+
+
+def orders_etl_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean table and one daily summary from the order feed, the partners' CSV files and the web shops.
+
+    An order that several sources have is taken from the one where it landed first.
+    """
+    out = scratch_path(spark, "all_sources_etl")
+    parsed = _parsed_files(spark, tables_dir)
+    landed_csv.report_rejected(parsed).write.parquet(f"{out}/file_report")
+    partners = landed_csv.as_raw_orders(landed_csv.landed_records(parsed))
+    sources = {
+        "raw_orders": plans.clean_orders(read_raw_orders(spark, tables_dir), R, keep=("received_at",)),
+        "order_files": plans.clean_orders(partners, R, keep=("received_at",)),
+        "shop_orders": _clean_shop_orders(spark, tables_dir).withColumnRenamed("exported_at", "received_at"),
+    }
+    every = reduce(DataFrame.unionByName, (
+        clean.select("*", F.lit(name).alias("source"), F.lit(place).alias("_place"))
+        for place, (name, clean) in enumerate(sources.items())
+    ))
+    first = dedupe_first(every, ["order_id"], ["received_at", "_place"]).select(*ORDER_COLUMNS, "source")
+    combined, _ = staged(first, "all_sources_clean")
+    summary = revenue_per_day(combined, R)
+    etl.publish_summary_check(combined, summary, R)
+    sinks.write_clean_orders(combined, f"{out}/clean_orders")
+    sinks.write_daily_summary(summary, f"{out}/daily_summary")
+    return combined
+
+
 # --- history of orders and totals ------------------------------------------------------
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersmith.functions import date_shape
 from ordersmith.operators.normalize import normalized_columns
 from ordersmith.operators.validate import ALL_REASONS, DUPLICATE, KEPT, is_valid, reject_reason
 from ordersmith.rules import DEFAULT_RULES, ORDER_COLUMNS, OrderRules
@@ -170,6 +171,22 @@ def late_arrivals(clean_with_landing: DataFrame, min_days: int = 2) -> DataFrame
     )
 
 
+def misdated_orders(clean: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
+    """Clean orders dated after the UTC day on which they landed.
+
+    ``clean`` also has the surviving record's ``received_at`` and its date text ``raw_order_date``.  Where that
+    text ends in the year, day and month may have been exchanged; ``likely_date`` is the date with both
+    changed back, if there is such a day and it is no later than the landing day.
+    """
+    landed, day = utc_date("received_at"), F.col("order_date")
+    other = F.date_format(day, "yyyy-dd-MM").try_cast("date")
+    year_last = date_shape("raw_order_date", chars=rules.whitespace).endswith("Y")
+    return clean.where(day > landed).select(
+        "order_id", "raw_order_date", "order_date", "received_at",
+        F.when(year_last & (other <= landed), other).alias("likely_date"), "amount",
+    )
+
+
 def reconcile(clean: DataFrame, summary: DataFrame, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """One row comparing clean totals and days with the summary's."""
     left = clean.agg(

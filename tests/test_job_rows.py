@@ -31,6 +31,16 @@ SHOP = [(1, "s", DAY1, "S1", "C1", "us", "2031-03-01", "12,50", "paid"), (2, "s"
 ALIASES = [(" France ", "FR", dt.date(2030, 1, 1)), ("france", "FR", dt.date(2030, 1, 1)), ("us", "USA", dt.date(2030, 1, 1))]
 
 EXPECTED = {
+    "shop_orders_onboarding": (["order_id", "order_date", "amount"], [("S1", "2031-03-01", "12.50")]),
+    "orders_etl_with_amount_repairs": (
+        ["order_date", "orders_before", "orders_after", "revenue_before", "revenue_after"],
+        [("2031-02-20", 0, 1, "0.00", "20.00"), ("2031-02-27", 2, 2, "1257.50", "20.00")],
+    ),
+    "customer_cohorts": (
+        ["cohort_month", "months_since", "customers", "orders", "revenue"],
+        [("2031-02-01", 0, 2, 2, "1257.50"), ("2031-02-01", 1, 1, 1, "10.01"), ("2031-03-01", 0, 1, 1, "5.00")],
+    ),
+    "customer_id_variants": (["account"], []),
     "check_identifiers": (["source_file", "line_no"], [(f, n) for f, n, *r in RAW if r[1] != " "]),
     "redelivered_files": (["source_file", "records", "copies"], [("b.csv", 4, 2)]),
     "duplicate_order_conflicts": (
