@@ -181,6 +181,26 @@ NAMES = (
     ("CC-BY-NC-4.0", "CC BY-NC 4.0"), ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
 )
 
+#: Names and sentences of licenses that differ from those above in their terms.
+OTHERS = (
+    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"), ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike 4.0 International"),
+    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"), ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives 4.0 International"),
+    ("CC-BY-ND-4.0", "CC BY-ND 4.0"), ("CC-BY-ND-4.0", "Attribution-NoDerivatives 4.0 International"),
+    ("CC-BY-3.0", "Creative Commons Attribution 3.0"), ("CC-BY-3.0", "Attribution 3.0 Unported License"),
+    ("EPL-2.0", "Eclipse Public License 2.0"), ("EPL-2.0", "Eclipse Public License, version 2.0"), ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"),
+)
+
+#: Identifiers with fewer words than a shingle; they count only word for word.
+IDENTIFIERS = (
+    ("MIT", "SPDX-License-Identifier: MIT"), ("ISC", "SPDX-License-Identifier: ISC"), ("Zlib", "SPDX-License-Identifier: Zlib"),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"), ("MIT", "MIT licensed"), ("MIT", "the MIT License"), ("ISC", "the ISC License"),
+    ("GPL-2.0", "GPLv2"), ("GPL-2.0", "GNU GPL v2"), ("GPL-3.0", "GPLv3"), ("GPL-3.0", "GNU GPL v3"),
+    ("LGPL-3.0", "LGPLv3"), ("LGPL-3.0", "GNU LGPL v3"), ("AGPL-3.0", "AGPLv3"), ("AGPL-3.0", "GNU AGPL v3"),
+)
+
 
 def _gnu_wordings(name: str, short: str, version: str) -> Iterator[str]:
     for choice in ("either version", "version"):
@@ -206,6 +226,8 @@ def _short_wordings(name: str) -> Iterator[str]:
 NOTICES = (
     *PASSAGES,
     *NAMES,
+    *OTHERS,
+    *IDENTIFIERS,
     *((license, text) for license, *names in GNU for text in _gnu_wordings(*names)),
     *((license, text) for license, name in SHORT_NAMES for text in _short_wordings(name)),
 )

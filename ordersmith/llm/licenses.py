@@ -36,13 +36,55 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def words_of(text: Column) -> Column:
+    """The lower-cased words of a text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
+def _runs(words: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words, in order; null if there are fewer words."""
+    return F.when(F.size(words) >= length, F.transform(
+        F.sequence(F.lit(0), F.size(words) - length), lambda i: F.xxhash64(*(words[i + k] for k in range(length)))
+    ))
+
+
 def shingle_hashes(text: Column) -> Column:
     """Hashes of all runs of five lower-cased words, in order; null for shorter and null texts."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-    return _with(words, lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(0), F.size(w) - SHINGLE_WORDS),
-        lambda i: F.xxhash64(*(w[i + k] for k in range(SHINGLE_WORDS))),
-    )))
+    return _with(words_of(text), lambda words: _runs(words, SHINGLE_WORDS))
+
+
+def find_identifiers(df: DataFrame, templates: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Occurrences of templates shorter than a shingle, word for word: (id, license, start, contained)."""
+    words = words_of(F.col("text"))
+    by_length = F.element_at(F.array(*(_runs(F.col("words"), n)[0] for n in range(1, SHINGLE_WORDS))), F.col("length"))
+    # A short list by the caller's promise, like all templates.
+    known = (
+        templates.select("license", words.alias("words")).withColumn("length", F.size("words"))
+        .where(F.col("license").isNotNull() & F.col("length").between(1, SHINGLE_WORDS - 1))
+        .select("license", "length", by_length.alias("run")).distinct().collect()
+    )
+    named: dict[int, dict[int, list[str]]] = {}
+    for row in known:
+        named.setdefault(row.length, {}).setdefault(row.run, []).append(row.license)
+    if not named:
+        return df.select(
+            F.col(id_col).alias("id"), F.lit("").alias("license"), F.lit(0).alias("start"), F.lit(1.0).alias("contained")
+        ).limit(0)
+
+    def places(words: Column, length: int) -> Column:
+        runs = F.coalesce(_runs(words, length), F.expr("cast(array() as array<bigint>)"))
+        numbered = F.transform(runs, lambda run, at: F.struct(F.lit(length).alias("length"), run.alias("run"), at.alias("start")))
+        return F.filter(numbered, lambda place: place["run"].isin(list(named[length])))
+
+    found = _with(words_of(F.col(text_col)), lambda words: F.concat(*(places(words, length) for length in named)))
+    licenses = df.sparkSession.createDataFrame(
+        [(length, run, name) for length, runs in named.items() for run, names in runs.items() for name in names],
+        "length int, run long, license string",
+    )
+    return (
+        df.select(F.col(id_col).alias("id"), F.explode(found).alias("place")).select("id", "place.*")
+        .join(F.broadcast(licenses), ["length", "run"]).select("id", "license", "start", F.lit(1.0).alias("contained"))
+    )
 
 
 def minhash_count(containment: float, most_missed: float = 0.001) -> int:
@@ -67,8 +109,8 @@ def find_licenses(
     ``templates`` has (license, text), a list of notices small enough for every task.  A document has a license when
     a window holds at least ``containment`` of the shingles of one of its notices.  There is one row per id
     and license, with the largest share found and the first word of the first window that has it.
-    Case and punctuation do not matter.  Texts and templates under five words match nothing, and
-    so do null ones; rows that repeat an id are taken together, other columns are ignored, and
+    Case and punctuation do not matter.  Templates under five words, such as ``GPLv3``, count word for word.  Null
+    texts and templates match nothing; rows that repeat an id are taken together, other columns are ignored, and
     an empty table gives an empty result.
     """
     values = minhash_count(containment)
@@ -115,6 +157,7 @@ def find_licenses(
     return (
         looked_at.join(F.broadcast(known), ["span", "number", "value"])
         .select("id", "license", "start", share.alias("contained")).where(F.col("contained") >= containment)
+        .unionByName(find_identifiers(df, templates, id_col, text_col))
         .groupBy("id", "license").agg(F.min(F.struct(-F.col("contained"), "start")).alias("best"))
         .select("id", "license", F.col("best.start").alias("start_word"), (-F.col("best.col1")).alias("contained"))
     )

@@ -8,15 +8,22 @@ import re
 from ordersmith.llm.licenses import NOTICES, find_licenses, minhash_count, notices
 
 
+def words_in(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
 def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = words_in(text)
     return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
 
 
 def expected(rows):
     found = set()
-    known = [(name, set(shingles(notice))) for name, notice in NOTICES]
+    known = [(name, set(shingles(notice))) for name, notice in NOTICES if shingles(notice)]
+    identifiers = [(name, f" {' '.join(words_in(notice))} ") for name, notice in NOTICES if not shingles(notice)]
     for doc, text, *_ in rows:
+        plain = f" {' '.join(words_in(text))} "
+        found |= {(doc, name) for name, wanted in identifiers if wanted in plain}
         have = shingles(text)
         anywhere = set(have)
         for name, wanted in known:
@@ -69,6 +76,11 @@ def test_usual_wordings_of_common_licenses(spark):
                 "granted, provided that the above copyright notice and this permission notice appear in all copies."),
         ("CC0-1.0", "Data: CC0 1.0 Universal Public Domain Dedication"),
         ("Apache-2.0", "Everything here is covered by Apache License, Version 2.0 terms."),
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("GPL-3.0", "It comes under the GNU GPL v3."), ("GPL-3.0", "Licensed under GPLv3"),
+        ("CC-BY-NC-SA-4.0", "Texts are licensed under CC BY-NC-SA 4.0"), ("EPL-2.0", "Eclipse Public License 2.0"),
+        ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+        ("CC-BY-3.0", "a Creative Commons Attribution 3.0 Unported License"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
         ("CC-BY-4.0", "Photos are shared under CC BY 4.0 by their authors."),
     ]
     df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wordings)], "doc_id long, text string")
@@ -77,8 +89,7 @@ def test_usual_wordings_of_common_licenses(spark):
 
 
 def test_no_notice_is_taken_for_another_license():
-    known = [(license, set(shingles(text))) for license, text in NOTICES]
-    assert all(wanted for _, wanted in known)
+    known = [(license, set(shingles(text))) for license, text in NOTICES if shingles(text)]
     for license, wanted in known:
         assert {other for other, have in known if len(wanted & have) >= 0.8 * len(wanted)} == {license}
 
