@@ -15,14 +15,19 @@ source is ever sorted as a whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.common import fresh_name, staged
+from ordersmith.operators.ordering import with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of a source's ranking; a power of two, so that slice bounds are exact.
 SLICES = 1 << 14
+#: Sources that a task numbers when weights are given out in turn.
+SOURCES_PER_TASK = 100_000
 
 
 def count_words(text: Column | str) -> Column:
@@ -32,8 +37,32 @@ def count_words(text: Column | str) -> Column:
 
 def cycling_weights(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """Add ``weight`` to a table of distinct ``source`` values: ``weights`` in turn, sources by code point, null last."""
-    position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), position % len(weights) + 1))
+    partitions = 1 + sources.count() // SOURCES_PER_TASK
+    placed = with_position(sources, [F.col("source").asc_nulls_last()], "place", partitions)
+    turn = (F.col("place") - 1) % len(weights) + 1
+    return placed.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn.cast("int"))).drop("place")
+
+
+def common_level(sources: DataFrame, most_repeats: float = 3.0, share: float = 1.0) -> float:
+    """Words per unit of weight that every source gets unless it reaches its limit first.
+
+    Starting from nothing, each pass shares what the sources at their limit leave over among the others.  That
+    only raises the level, so more sources may reach their limit, until a pass finds no new one.  A
+    pass is one aggregate with a row per distinct weight, and few passes are needed.
+    """
+    limit, level = F.col("source_size") * most_repeats, 0.0
+    while True:
+        full = limit <= F.col("weight") * level
+        groups = sources.groupBy("weight").agg(
+            F.sum("source_size").alias("size"), F.sum(F.when(full, F.col("source_size"))).alias("full"),
+            F.count_if(~full).alias("free"),
+        ).collect()
+        # Whole numbers until here and an exact sum, so that reruns agree to the last bit.
+        waiting = math.fsum(g["weight"] * g["free"] for g in groups)
+        left = share * sum(g["size"] for g in groups) - most_repeats * sum(g["full"] or 0 for g in groups)
+        if not waiting or left / waiting <= level:
+            return level
+        level = left / waiting
 
 
 def share_targets(sources: DataFrame, most_repeats: float = 3.0, share: float = 1.0) -> DataFrame:
@@ -41,22 +70,9 @@ def share_targets(sources: DataFrame, most_repeats: float = 3.0, share: float =
 
     The targets sum to ``share`` times all sizes, in proportion to the weights.  None exceeds
     ``most_repeats`` times its source's size; what is cut off goes to the others by weight.
-
-    In order of size per weight, suppose that all earlier sources are at their limit.  What is left then
-    gives a level per weight.  The highest such level is the one at which everything is shared out.
     """
-    limit = F.col("source_size") * most_repeats
-    by_room = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
-    everything = Window.partitionBy()
-    left = F.sum("source_size").over(everything) * share - F.coalesce(
-        F.sum(limit).over(by_room.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)
-    )
-    weights = F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing))
-    return (
-        sources.withColumn("level", left / weights)
-        .withColumn("target", F.least(limit, F.greatest(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")))
-        .drop("level")
-    )
+    level = common_level(sources, most_repeats, share)
+    return sources.withColumn("target", F.least(F.col("source_size") * most_repeats, F.col("weight") * level))
 
 
 def _document_key(id_col: Column, text: Column, seed: int) -> Column:
@@ -185,7 +201,9 @@ def _sized(df: DataFrame, id_col: str, source_col: str, text_col: str, seed: int
 
 
 def _plans(sized: DataFrame, weights: tuple[float, ...], most_repeats: float) -> DataFrame:
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
+    sources = staged(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents")), "source-sizes"
+    )
     targets = staged(share_targets(cycling_weights(sources, weights), most_repeats), "source-targets")
     return staged(plan_mix(sized, targets), "mix-plans")
 

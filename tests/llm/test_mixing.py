@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ordersmith.llm.mixing import mix_sources, take_mix
+from ordersmith.llm import mixing
+from ordersmith.llm.mixing import cycling_weights, mix_sources, share_targets, take_mix
 
 
 def reshared_targets(sizes: dict, weights=(1, 2, 3), most=3.0) -> dict:
@@ -85,3 +86,17 @@ def test_empty_table_and_repeated_rows(spark):
     df = spark.createDataFrame([(1, "a b", "x")] * 3 + [(None, "c", None)], "doc_id long, text string, source string")
     assert len(mix_sources(df).collect()) == 4
     assert mix_sources(df.limit(0)).collect() == [] == take_mix(df.limit(0)).collect()
+
+
+@pytest.mark.parametrize("per_task", [300, 100_000])
+def test_targets_of_many_sources_of_very_different_size(spark, monkeypatch, per_task):
+    monkeypatch.setattr(mixing, "SOURCES_PER_TASK", per_task)
+    draw = random.Random(9)
+    sizes = {f"{draw.choice('aÄ😀')}{i}": int(draw.paretovariate(0.4)) for i in range(2000)} | {"empty": 0, None: 77}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long").repartition(6)
+    found = share_targets(cycling_weights(table)).collect()
+    expected = reshared_targets(sizes)
+    assert {r.source: r.target for r in found} == pytest.approx(expected)
+    assert sum(r.target for r in found) == pytest.approx(sum(sizes.values()))
+    # Nothing is left to share once all are at their limit.
+    assert {r.target for r in share_targets(cycling_weights(table), 2.0, share=5.0).collect()} == {2.0 * n for n in sizes.values()}
