@@ -6,6 +6,11 @@ vector of the block.  For each query, blocks are taken in order of that bound,
 and scoring stops as soon as no remaining block can beat the query's
 k-th best score so far.
 
+A task whose own vectors are all far from a query would search on for better ones.  So the
+table is read twice.  At first every task scores only the most promising blocks.  The k-th best score
+that all tasks found together is a floor that the final results reach, and in the second
+pass blocks below it are skipped by every task.
+
 Queries are sent to the tasks in chunks of fixed size, and each task returns
 its best ``k`` vectors per query, so neither grows with the table.
 """
@@ -51,10 +56,14 @@ def _order_alike(vectors: np.ndarray) -> np.ndarray:
 
 
 class Best:
-    """The best ``k`` (score, vector id) of each query; of equal scores, smaller ids are better."""
+    """The best ``k`` (score, vector id) of each query; of equal scores, smaller ids are better.
+
+    Scores below a query's ``floor`` are known to be no result.
+    """
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, queries: int, k: int, floor: np.ndarray | None = None):
         self.k = k
+        self.floor = np.full(queries, NONE) if floor is None else floor
         self.scores = np.full((queries, k), NONE)
         self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
@@ -66,6 +75,14 @@ class Best:
         self.scores[rows] = np.take_along_axis(scores, best, axis=1)
         self.ids[rows] = np.take_along_axis(ids, best, axis=1)
 
+    def needed(self, rows: np.ndarray) -> np.ndarray:
+        """The score that a vector must reach to be a result of each query in ``rows``."""
+        return np.maximum(self.scores[rows, -1], self.floor[rows])
+
+    def found(self) -> tuple[np.ndarray, np.ndarray]:
+        """Query and place of every result."""
+        return np.nonzero((self.scores > NONE) & (self.scores >= self.floor[:, None]))
+
 
 def exact_scores(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Inner products as 64-bit integers, ``NONE`` where the vector is the query's ``own``.
@@ -89,8 +106,13 @@ def exact_scores(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> n
     return scores
 
 
-def search_blocks(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> int:
-    """Update ``best`` with ``vectors``; returns how many pairs of a query and a block were scored."""
+def search_blocks(
+    best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, most: int | None = None
+) -> int:
+    """Update ``best`` with ``vectors``; returns how many pairs of a query and a block were scored.
+
+    With ``most``, only that many blocks are scored for each query, those with the highest bounds.
+    """
     order = _order_alike(vectors)
     blocks = [order[first:first + BLOCK] for first in range(0, len(order), BLOCK)]
     highest = np.stack([vectors[block].max(axis=0) for block in blocks])
@@ -100,10 +122,10 @@ def search_blocks(best: Best, query_ids: np.ndarray, queries: np.ndarray, ids: n
     bounds += 1e-12 * (np.abs(queries) @ np.maximum(np.abs(highest), np.abs(lowest)).T)
     turns = np.argsort(-bounds, axis=1, kind="stable")
     waiting, scored = np.arange(len(queries)), 0
-    for turn in range(len(blocks)):
+    for turn in range(len(blocks))[:most]:
         chosen = turns[waiting, turn]
         # A vector with the same score can still win by its id.
-        alive = bounds[waiting, chosen] >= best.scores[waiting, -1]
+        alive = bounds[waiting, chosen] >= best.needed(waiting)
         waiting, chosen = waiting[alive], chosen[alive]
         if not len(waiting):
             break
@@ -140,19 +162,17 @@ def find_most_similar(
     # Ranges of a hash, each with about CHUNK queries.
     numbered = wanted.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
 
-    def search(chunk: int) -> DataFrame:
-        found = numbered.where(F.col("chunk") == chunk).select("id", "vector").toArrow().combine_chunks()
-        ids, vectors = found.column("id").to_numpy(), found.column("vector").combine_chunks()
-        matrix = _matrix(vectors, scale) if len(ids) else np.empty((0, 0))
-        shared = spark.sparkContext.broadcast((ids, matrix.astype(np.float64)))
+    def scan(ids: np.ndarray, asked: np.ndarray, floor: np.ndarray, most: int | None) -> DataFrame:
+        """The best vectors of every task, ranked over all tasks."""
+        shared = spark.sparkContext.broadcast((ids, asked, floor))
 
         def best_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            query_ids, asked = shared.value
-            best, held, rows = Best(len(query_ids), k), [], 0
+            query_ids, asked, floor = shared.value
+            best, held, rows = Best(len(query_ids), k, floor), [], 0
 
             def flush() -> None:
                 ids, vectors = map(np.concatenate, zip(*held, strict=True))
-                search_blocks(best, query_ids, asked, ids, vectors)
+                search_blocks(best, query_ids, asked, ids, vectors, most)
 
             for batch in batches:
                 if batch.num_rows and len(query_ids):
@@ -163,16 +183,25 @@ def find_most_similar(
                         held, rows = [], 0
             if held:
                 flush()
-            query, place = np.nonzero(best.scores > NONE)
+            query, place = best.found()
             yield pa.record_batch(
                 [pa.array(query_ids[query]), pa.array(best.ids[query, place]),
                  pa.array(best.scores[query, place])],
                 names=["query_id", "id", "score"],
             )
 
-        return _usable(df, id_col, vector_col).mapInArrow(best_here, "query_id long, id long, score long")
+        found = _usable(df, id_col, vector_col).mapInArrow(best_here, "query_id long, id long, score long")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
-    candidates = reduce(DataFrame.unionByName, map(search, range(chunks)))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "id", "score")
+    def search(chunk: int) -> DataFrame:
+        found = numbered.where(F.col("chunk") == chunk).select("id", "vector").toArrow().combine_chunks()
+        ids, vectors = found.column("id").to_numpy(), found.column("vector").combine_chunks()
+        asked = _matrix(vectors, scale).astype(np.float64) if len(ids) else np.empty((0, 0))
+        # One number per query of the chunk; a query with fewer than k candidates has no floor.
+        promising = scan(ids, asked, np.full(len(ids), NONE), 1).where(F.col("rank") == k)
+        reached = {row["query_id"]: row["score"] for row in promising.select("query_id", "score").collect()}
+        floor = np.array([reached.get(key, NONE) for key in ids.tolist()], np.int64)
+        return scan(ids, asked, floor, None)
+
+    return reduce(DataFrame.unionByName, map(search, range(chunks))).select("query_id", "rank", "id", "score")

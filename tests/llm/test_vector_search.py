@@ -73,3 +73,25 @@ def test_blocks_that_cannot_matter_are_skipped():
     scores = np.floor(centres) @ vectors.T
     assert np.array_equal(best.scores, -np.sort(-scores, axis=1)[:, :10])
     assert scored < 64 * 64 / 4
+
+
+def test_a_shared_floor_spares_tasks_without_near_vectors():
+    draw = np.random.default_rng(2)
+    centres = np.floor(draw.normal(0, 300, (64, 16)))
+    vectors = np.floor(np.repeat(centres, 128, axis=0) + draw.normal(0, 5, (64 * 128, 16)))
+    tasks, nobody = np.array_split(np.arange(len(vectors)), 16), -np.ones(64)
+
+    def run(floor, most=None):
+        """The scores that all tasks find, best first, and the number of blocks scored."""
+        found, scored = [], 0
+        for ids in tasks:
+            best = Best(64, 10, floor)
+            scored += search_blocks(best, nobody, centres, ids, vectors[ids], most)
+            found.append(np.where(best.scores >= best.floor[:, None], best.scores, vector_search.NONE))
+        return np.sort(np.concatenate(found, axis=1), axis=1)[:, :-11:-1], scored
+
+    first, sampled = run(None, most=1)
+    last, scored = run(first[:, -1])
+    assert np.array_equal(last, -np.sort(-(centres @ vectors.T), axis=1)[:, :10])
+    assert sampled == 64 * 16 and scored < 64 * 64 / 16
+    assert sampled + scored < run(None)[1]
