@@ -17,6 +17,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 
+#: New words that the tokenizer is asked for in one call.
+WORDS_AT_ONCE = 10_000
+
+
 class Numbered(dict):
     """Numbers texts in the order in which they are first looked up."""
 
@@ -75,7 +79,8 @@ class WordEncoder:
     def _learn(self) -> None:
         """Fetch the ids of the words numbered since the last call.
 
-        All new words are encoded as one text.  Each id stands for a known number of bytes, which
+        New words are encoded together, some ten thousand at a time, as the tokenizer takes several hundred
+        bytes for each character it is given.  Each id stands for a known number of bytes, which
         shows where the words begin.  White space at a word's edge belongs to a longer run of white
         space, which the tokenizer splits by other rules.  Such words get
         length -1, and their texts are encoded whole.
@@ -85,7 +90,9 @@ class WordEncoder:
             return
         edged = np.array([_edged(word) for word in new])
         plain = ["" if odd else word if word[0] == "\n" else f" {word}" for odd, word in zip(edged, new, strict=True)]
-        ids = self._encode_whole("".join(plain))
+        ids = np.concatenate([
+            self._encode_whole("".join(plain[k:k + WORDS_AT_ONCE])) for k in range(0, len(plain), WORDS_AT_ONCE)
+        ])
         after = np.cumsum(np.fromiter((len(word.encode()) for word in plain), np.int64, len(plain)))
         ends = np.searchsorted(np.cumsum(self.id_bytes[ids]), after, side="right")
         starts = np.concatenate([[0], ends[:-1]])
