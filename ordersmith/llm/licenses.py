@@ -116,17 +116,22 @@ def find_licenses(
     values = minhash_count(containment)
     numbers = F.sequence(F.lit(1), F.lit(values))
     # Windows are twice ``span`` long and overlap by half, so some window holds any run of ``span`` shingles.
-    known = staged(
+    bodies = staged(
         templates.select("license", F.array_distinct(shingle_hashes(F.col("text"))).alias("template"))
         .where("license is not null and template is not null").distinct()
         .withColumn("span", F.pow(F.lit(2.0), F.ceil(F.log2(F.size("template").cast("double")))).cast("int"))
-        .withColumn("number", F.explode(numbers))
-        .withColumn("value", _minhash(F.col("template"), F.col("number"))),
+        .withColumn("body", F.monotonically_increasing_id()),
         "license-templates",
     )
-    source = known.select(
-        "span", F.explode(F.filter("template", lambda x: F.xxhash64(x, F.col("number")) == F.col("value"))).alias("shingle")
-    ).distinct()
+    # MinHash values lead to the number of a template; its shingles are fetched for candidates only.
+    index = staged(
+        bodies.select("body", "span", "template", F.explode(numbers).alias("number"))
+        .withColumn("value", _minhash(F.col("template"), F.col("number")))
+        .withColumn("sources", F.filter("template", lambda x: F.xxhash64(x, F.col("number")) == F.col("value")))
+        .drop("template"),
+        "license-index",
+    )
+    source = index.select("span", F.explode("sources").alias("shingle")).distinct()
     anchors: dict[int, list[int]] = {}
     for row in source.collect():
         anchors.setdefault(row.span, []).append(row.shingle)
@@ -153,9 +158,11 @@ def find_licenses(
         marked.select("id", F.explode(found).alias("w")).select("id", "w.*", F.explode(numbers).alias("number"))
         .withColumn("value", _minhash(F.col("shingles"), F.col("number")))
     )
+    # Both tables are files of known size, so Spark sends them to every task only while they are small.
     share = F.size(F.array_intersect("template", "shingles")) / F.size("template")
     return (
-        looked_at.join(F.broadcast(known), ["span", "number", "value"])
+        looked_at.join(index.drop("sources"), ["span", "number", "value"])
+        .join(bodies.drop("span"), "body")
         .select("id", "license", "start", share.alias("contained")).where(F.col("contained") >= containment)
         .unionByName(find_identifiers(df, templates, id_col, text_col))
         .groupBy("id", "license").agg(F.min(F.struct(-F.col("contained"), "start")).alias("best"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from ordersmith.llm.license_notices import WHOLE_TEXTS
 from ordersmith.llm.licenses import NOTICES, find_licenses, minhash_count, notices
 
 
@@ -88,6 +89,29 @@ def test_usual_wordings_of_common_licenses(spark):
     assert sorted((r.id, r.license) for r in found) == [(i, license) for i, (license, _) in enumerate(wordings)]
 
 
+def test_whole_texts_with_changed_words(spark):
+    rows = []
+    for i, (_, text) in enumerate(WHOLE_TEXTS):
+        words = text.split()
+        words[10::60] = ["changed"] * len(words[10::60])
+        rows.append((i, "before " * (i * 37) + " ".join(words) + " after" * 50))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    templates = spark.createDataFrame(WHOLE_TEXTS, "license string, text string")
+    found = {r.id: (r.license, r.contained) for r in find_licenses(df, templates).collect()}
+    assert {i: license for i, (license, _) in found.items()} == {i: license for i, (license, _) in enumerate(WHOLE_TEXTS)}
+    assert all(0.8 <= contained < 1 for _, contained in found.values())
+
+
+def test_no_broadcast_of_large_template_lists(spark):
+    df = spark.createDataFrame([(1, WHOLE_TEXTS[0][1]), (2, "nothing to find in here")], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = find_licenses(df, notices(spark)).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [(r.id, r.license) for r in found] == [(1, "MIT")]
+
+
 def test_no_notice_is_taken_for_another_license():
     known = [(license, set(shingles(text))) for license, text in NOTICES if shingles(text)]
     for license, wanted in known:
