@@ -1,10 +1,10 @@
 """Order-date parsing and formatting.
 
-Dates arrive as text in one of four shapes.  Each shape has an anchored
-pattern with one group per number; a text matching a shape's pattern is
-rewritten to ``Y-M-D`` with ``regexp_replace`` and cast to a date, which
+Dates arrive as text in one of four shapes.  One pattern holds the layouts of
+all shapes, with a group per number; a text that has one of them is
+rewritten to ``Y-M-D`` by a single ``regexp_replace`` and cast to a date, which
 yields null for days that do not exist.  The shapes' layouts are mutually
-exclusive, so at most one rewrite applies.  Parsing is independent of the
+exclusive, so at most one applies.  Parsing is independent of the
 session's datetime parser policy, never raises under ANSI mode, and keeps
 the generated code small: every sub-expression appears once.
 """
@@ -32,10 +32,6 @@ def shape_pattern(sep: str, order: str, lenient: bool = True) -> str:
     return "^" + sep.join(widths[p] for p in order) + "$"
 
 
-def _as_ymd(order: str) -> str:
-    return "-".join(f"${order.index(p) + 1}" for p in "YMD")
-
-
 def date_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
     """Name of the shape whose layout the trimmed text has, or null."""
     text = strip_text(c, chars)
@@ -46,17 +42,22 @@ def date_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column
     return expr
 
 
+def _rewritten(text: Column, shapes, lenient: bool, year: str) -> Column:
+    """``text`` as ``Y-M-D``, or ``--`` when it has none of the layouts."""
+    widths = (_WIDTH if lenient else _STRICT_WIDTH) | {"Y": f"({year})"}
+    layouts = "|".join(sep.join(widths[p] for p in order) for _, sep, order in shapes)
+    # Groups are numbered through all layouts; those of the layouts that the text does not have are empty.
+    groups = "".join(order for _, _, order in shapes)
+    ymd = "-".join("".join(f"${k}" for k, p in enumerate(groups, 1) if p == part) for part in "YMD")
+    return F.regexp_replace(text, rf"^(?:(?:{layouts})$|[\s\S]*)", ymd)
+
+
 def ymd_text(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE, lenient: bool = True) -> Column:
     """The trimmed text rewritten as ``Y-M-D`` by the first shape whose layout
     it has; null when it has none.  ``lenient=False`` neither trims nor
     accepts one-digit months and days."""
     text = strip_text(c, chars) if lenient else _col(c)
-    expr = None
-    for _, sep, order in shapes:
-        pattern = shape_pattern(sep, order, lenient)
-        value = F.regexp_replace(text, pattern, _as_ymd(order))
-        expr = F.when(text.rlike(pattern), value) if expr is None else expr.when(text.rlike(pattern), value)
-    return expr
+    return F.nullif(_rewritten(text, shapes, lenient, "[0-9]{4}"), F.lit("--"))
 
 
 def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE, lenient: bool = True) -> Column:
@@ -67,8 +68,8 @@ def parse_first_date(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE, len
     with year >= 1.  ``lenient=False`` is the strict variant: the text is not
     trimmed and month and day need two digits.
     """
-    ymd = ymd_text(c, shapes, chars, lenient)
-    return F.when(~ymd.startswith("0000-"), ymd.try_cast("date"))
+    text = strip_text(c, chars) if lenient else _col(c)
+    return _rewritten(text, shapes, lenient, "(?!0000)[0-9]{4}").try_cast("date")
 
 
 def parsed_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Column:
@@ -78,4 +79,4 @@ def parsed_shape(c, shapes=DATE_SHAPES, chars: str = UNICODE_WHITESPACE) -> Colu
 
 def iso_date(c) -> Column:
     """Render a date as ``yyyy-MM-dd``."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    return _col(c).cast("date").cast("string")

@@ -19,6 +19,8 @@ from ordersmith.rules import PLAIN_NUMBER, UNICODE_WHITESPACE
 # Values below the first round to zero at the ten decimals of the finest money type; those from
 # the second on fit no decimal type.
 NO_DECIMAL_LEFT, TOO_LARGE = 1e-11, 1e38
+# Nearly all amounts: few digits and no exponent, safe to cast at once.
+SHORT_NUMBER = r"^[+-]?[0-9]{1,18}(\.[0-9]{0,10})?$"
 
 
 def _col(c) -> Column:
@@ -40,7 +42,7 @@ def parse_amount(c, dtype: str = "decimal(18,2)", chars: str = UNICODE_WHITESPAC
     # Read as a double first: an exponent of many digits would make the exact cast fail or take for ever.
     size = F.abs(text.try_cast("double"))
     exact = F.when(size < NO_DECIMAL_LEFT, F.lit(0).cast(dtype)).when(size < TOO_LARGE, text.try_cast(dtype))
-    return F.when(text.rlike(PLAIN_NUMBER), exact)
+    return F.when(text.rlike(SHORT_NUMBER), text.try_cast(dtype)).when(text.rlike(PLAIN_NUMBER), exact)
 
 
 def round_money(c, scale: int = 2, dtype: str = "decimal(18,2)") -> Column:

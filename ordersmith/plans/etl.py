@@ -131,7 +131,7 @@ def read_clean_output(spark, clean_path: str, rules: OrderRules = DEFAULT_RULES)
     """The written clean table, typed again (date and money)."""
     return read_csv_text(spark, clean_path).select(
         *[F.col(c) for c in ORDER_COLUMNS[:3]],
-        F.to_date("order_date", "yyyy-MM-dd").alias("order_date"),
+        F.col("order_date").cast("date").alias("order_date"),
         F.col("amount").cast(rules.money_type).alias("amount"),
         F.col("status"),
     )
@@ -140,7 +140,7 @@ def read_clean_output(spark, clean_path: str, rules: OrderRules = DEFAULT_RULES)
 def read_summary_output(spark, summary_path: str, rules: OrderRules = DEFAULT_RULES) -> DataFrame:
     """The written summary, typed again."""
     return read_csv_text(spark, summary_path).select(
-        F.to_date("order_date", "yyyy-MM-dd").alias("order_date"),
+        F.col("order_date").cast("date").alias("order_date"),
         F.col("total_revenue").cast(rules.total_type).alias("total_revenue"),
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from order_support import tables_dir
 from ordersmith import jobs
+from ordersmith.functions import iso_date, parse_first_date
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans.clean import clean_orders
 from ordersmith.sources.tables import read_raw_orders
@@ -29,6 +30,13 @@ def test_cleaning_runs_without_python_and_shuffles_once(spark, capsys):
     assert "hashpartitioning(order_id" in plan
 
 
+def test_each_order_date_is_matched_once(spark, capsys):
+    days = read_raw_orders(spark, tables_dir("sf0.001")).select(parse_first_date("order_date").alias("day"))
+    plan = plan_text(days, capsys)
+    assert plan.count("regexp_replace(") == 1 and "RLIKE" not in plan
+    assert "date_format" not in plan_text(days.select(iso_date("day")), capsys)
+
+
 def test_scan_reads_only_needed_columns(spark, capsys):
     plan = plan_text(jobs.daily_revenue(spark, tables_dir("sf0.001")), capsys)
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
