@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from order_support import tables_dir
 from ordersmith import jobs
 from ordersmith.functions import iso_date, parse_first_date
+from ordersmith.operators.audit import quarantine
 from ordersmith.operators.ordering import with_position
 from ordersmith.plans.clean import clean_orders
 from ordersmith.sources.tables import read_raw_orders
@@ -56,6 +57,11 @@ def test_reason_totals_join_no_rows_back(spark, capsys):
     assert "SortMergeJoin" not in tree and "ShuffledHashJoin" not in tree
 
 
+def test_quarantine_parses_each_record_once(spark, capsys):
+    plan = plan_text(quarantine(read_raw_orders(spark, tables_dir("sf0.001"))), capsys)
+    assert "regexp_replace" not in plan and "RLIKE" not in plan, "expected only staged results of the parsing"
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 8])
 def test_positions_match_a_sorted_enumeration(spark, partitions):
     rng = random.Random(partitions)
